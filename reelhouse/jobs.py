@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.config import DEFAULT
-from reelhouse.plans import audit, catalogue, explore, questions
+from reelhouse.plans import audit, catalogue, explore, feed, questions
 from reelhouse.plans import movies as mv
 from reelhouse.plans import refresh
 from reelhouse.sources.raw import read_raw
@@ -293,4 +293,74 @@ def approx_directors_per_genre(spark: SparkSession, source_dir: str) -> DataFram
     return explore.approx_directors_per_genre(_gold(spark, source_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "DEFAULT"}]
+
+
+# ---- the rating feed -------------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_raw(spark, source_dir, "rating_updates")
+
+
+def _stream_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """Output and checkpoint folders of a streaming job, one pair per source folder."""
+    import hashlib
+
+    from reelhouse.sources.warehouse import scratch_root
+
+    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    root = f"{scratch_root(spark)}/streams/{name}-{tag}"
+    return f"{root}/tables", f"{root}/checkpoint"
+
+
+def ingest_rating_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.streaming.feed_stream import ingest_rating_updates as run
+
+    tables, checkpoint = _stream_dirs(spark, source_dir, "ingest_rating_updates")
+    return run(spark, f"{source_dir}/rating_updates.parquet", tables, checkpoint)
+
+
+def stream_rating_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.streaming.feed_stream import stream_rating_state as run
+
+    tables, checkpoint = _stream_dirs(spark, source_dir, "stream_rating_state")
+    return run(spark, f"{source_dir}/rating_updates.parquet", tables, checkpoint)
+
+
+def upsert_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    current = feed.ratings_as_current(mv.clean_ratings(read_raw(spark, source_dir, "title_ratings")))
+    merged = _store(spark).write(feed.merge_latest(current, _feed(spark, source_dir)), "silver", "ratings_current")
+    return merged.drop("last_update_id")
+
+
+def ratings_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    ratings = mv.clean_ratings(read_raw(spark, source_dir, "title_ratings"))
+    return feed.snapshot_diff(ratings, stream_rating_state(spark, source_dir))
+
+
+def update_volume_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.update_volume_hourly(_feed(spark, source_dir))
+
+
+def late_update_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.late_update_report(_feed(spark, source_dir))
+
+
+def daily_vote_gain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.daily_vote_gain(_feed(spark, source_dir))
+
+
+def trending_titles_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.trending_titles_daily(feed.daily_vote_gain(_feed(spark, source_dir)))
+
+
+def rating_swing_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.rating_swing_alerts(_feed(spark, source_dir))
+
+
+def frequent_updated_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.frequent_updated_titles(_feed(spark, source_dir))
+
+
+def approx_titles_updated_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.approx_titles_updated_per_day(_feed(spark, source_dir))
