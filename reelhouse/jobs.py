@@ -364,3 +364,45 @@ def frequent_updated_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_titles_updated_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.approx_titles_updated_per_day(_feed(spark, source_dir))
+
+
+# ---- the co-direction network -----------------------------------------------------------
+
+
+def co_director_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.network import co_director_components as run
+
+    return run(_gold(spark, source_dir))
+
+
+def co_director_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.network import co_director_pagerank as run
+
+    return run(_gold(spark, source_dir))
+
+
+# ---- predictive jobs ---------------------------------------------------------------------
+
+
+def rating_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.models import rating_regression as run
+
+    return run(_gold(spark, source_dir))
+
+
+def high_rating_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.models import high_rating_classifier as run
+
+    return run(_gold(spark, source_dir))
+
+
+def runtime_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.models import runtime_imputation as run
+
+    return run(_gold(spark, source_dir))
+
+
+def director_profile_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.models import director_profile_clusters as run
+
+    return run(_gold(spark, source_dir), read_raw(spark, source_dir, "genre_catalog"))
