@@ -47,7 +47,7 @@ def connected_components(members: DataFrame, node: str, group: str, max_iter: in
 
 
 def co_membership_pagerank(
-    members: DataFrame, node: str, group: str, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 300,
+    members: DataFrame, node: str, group: str, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
     """PageRank of the weighted co-membership graph: ``(node, score)``.
