@@ -406,3 +406,9 @@ def director_profile_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     from reelhouse.plans.models import director_profile_clusters as run
 
     return run(_gold(spark, source_dir), read_raw(spark, source_dir, "genre_catalog"))
+
+
+def similar_directors_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.network import similar_directors_by_genre as run
+
+    return run(_gold(spark, source_dir))

@@ -127,3 +127,58 @@ def test_clusters_satisfy_nearest_centre_law(spark, gold):
     for n, c in assign.items():
         own = np.linalg.norm(prof[n] - centre[c])
         assert all(own <= np.linalg.norm(prof[n] - centre[o]) + 1e-9 for o in labels)
+
+
+def _check_neighbours(out_rows, vectors: dict[str, np.ndarray], k: int = 5) -> None:
+    keys = sorted(vectors)
+    got: dict[str, list] = {}
+    for r in out_rows:
+        got.setdefault(r.nconst, []).append(r)
+    for a in keys:
+        exact = sorted((float(vectors[a] @ vectors[b]) for b in keys if b != a), reverse=True)
+        rows = sorted(got.get(a, []), key=lambda r: r.rank)
+        assert len(rows) == min(k, len(keys) - 1)
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+        floor = exact[min(k, len(exact)) - 1] - 0.05 if exact else None
+        for r in rows:
+            assert r.neighbour != a and r.neighbour in vectors
+            assert abs(r.similarity - float(vectors[a] @ vectors[r.neighbour])) < 1e-9
+            assert r.similarity >= floor
+
+
+def _director_vectors(gold):
+    films = {r.tconst for r in gold.fact_movie_ratings.where("num_votes >= 1000").collect()}
+    directed: dict[str, set[str]] = {}
+    for r in gold.bridge_movie_director.collect():
+        if r.tconst in films:
+            directed.setdefault(r.nconst, set()).add(r.tconst)
+    genres: dict[str, list[str]] = {}
+    for r in gold.bridge_movie_genre.collect():
+        genres.setdefault(r.tconst, []).append(r.genre)
+    vocab = sorted({g for gs in genres.values() for g in gs})
+    out = {}
+    for n, fs in directed.items():
+        if len(fs) < 5:
+            continue
+        v = np.array([sum(g in genres.get(t, []) for t in fs) for g in vocab], dtype=float)
+        if v.sum() > 0:
+            out[n] = v / np.linalg.norm(v)
+    return out
+
+
+def test_similar_directors_within_bound(spark, gold):
+    out = jobs.similar_directors_by_genre(spark, data_dir("sf0.01")).collect()
+    _check_neighbours(out, _director_vectors(gold))
+
+
+def test_cosine_index_with_several_cells(spark):
+    from reelhouse.operators.neighbours import cosine_top_k
+
+    rng = np.random.default_rng(3)
+    raw = rng.poisson(1.0, size=(120, 6)).astype(float)
+    raw[raw.sum(axis=1) == 0, 0] = 1.0
+    raw[:20] = raw[0]  # a block of identical profiles
+    vecs = {f"d{i:03d}": r / np.linalg.norm(r) for i, r in enumerate(raw)}
+    df = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in vecs.items()], "nconst string, vec array<double>")
+    out = cosine_top_k(df, "nconst", k=5, cell_size=10, probes=4).collect()
+    _check_neighbours(out, vecs)
