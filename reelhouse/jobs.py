@@ -41,7 +41,8 @@ def ingest_raw_dumps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.refresh_warehouse(spark, source_dir, _store(spark))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return refresh.refresh_warehouse(spark, source_dir, _store(spark), buckets=buckets)
 
 
 def clean_movies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -102,8 +102,9 @@ def director_career_span(gold: Gold) -> DataFrame:
         gold.bridge_movie_director.join(gold.dim_movie.select("tconst", "start_year"), "tconst", "inner")
         .join(rated, "tconst", "left")
     )
+    # Bridge pairs are distinct and films unique, so rows count films.
     spans = rows.groupBy("nconst").agg(
-        F.countDistinct("tconst").cast("long").alias("n_movies"),
+        F.count("*").cast("long").alias("n_movies"),
         F.count("start_year").cast("long").alias("n_dated"),
         F.min("start_year").alias("first_year"),
         F.max("start_year").alias("last_year"),

@@ -175,15 +175,15 @@ def trending_titles_daily(gains: DataFrame, k: int = 10) -> DataFrame:
 def rating_swing_alerts(updates: DataFrame, swing_tenths: int = 5, cfg: FilmConfig = DEFAULT) -> DataFrame:
     """Valid updates whose rating moved by ``swing_tenths`` tenths or more from the title's previous one.
 
-    Uses ``with_previous`` segmented by publication day, so the busiest
-    title is ordered in day-sized pieces in parallel.
+    Uses ``with_previous`` segmented by publication hour, so the busiest
+    title is ordered in hour-sized pieces in parallel.
     """
     rows = valid_updates(updates, cfg).select(
         "update_id", "tconst", "published_at", "averageRating",
         F.round(F.col("averageRating") * 10).cast("long").alias("tenths"),
     )
-    seq = with_previous(rows, "tconst", ["published_at", "update_id"], ["averageRating", "tenths"],
-                        F.unix_date(utc_day("published_at")))
+    hour = F.floor(F.unix_micros("published_at") / F.lit(HOUR_MICROS))
+    seq = with_previous(rows, "tconst", ["published_at", "update_id"], ["averageRating", "tenths"], hour)
     swing = F.col("tenths") - F.col("prev_tenths")
     return seq.where(F.col("prev_tenths").isNotNull() & (F.abs(swing) >= swing_tenths)).select(
         "update_id",

@@ -48,14 +48,33 @@ def build_silver_layer(store: Warehouse, cfg: FilmConfig = DEFAULT) -> None:
     store.write(mv.clean_names(b["name_basics"]), "silver", "names")
 
 
-def build_gold_layer(store: Warehouse) -> None:
-    """Build the five gold tables from the stored silver tables."""
+# Join key of each gold table, used for bucketing.
+GOLD_KEYS = {
+    "dim_movie": "tconst",
+    "dim_director": "nconst",
+    "bridge_movie_genre": "tconst",
+    "bridge_movie_director": "tconst",
+    "fact_movie_ratings": "tconst",
+}
+
+
+def build_gold_layer(store: Warehouse, buckets: int | None = None) -> None:
+    """Build the five gold tables from the stored silver tables.
+
+    With ``buckets``, every gold table is bucketed on its join key with the
+    same bucket count, so the star joins over the stored gold tables (fact,
+    film dimension and bridges on ``tconst``) run without shuffles.
+    """
     s = {name: store.read("silver", name) for name in LAYERS["silver"]}
-    dim = store.write(mv.dim_movie(s["movies"]), "gold", "dim_movie")
-    store.write(mv.dim_director(s["movie_director_bridge"], s["names"]), "gold", "dim_director")
-    store.write(s["movie_genre_bridge"], "gold", "bridge_movie_genre")
-    store.write(s["movie_director_bridge"], "gold", "bridge_movie_director")
-    store.write(mv.fact_movie_ratings(s["ratings"], dim), "gold", "fact_movie_ratings")
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        return store.write(df, "gold", name, GOLD_KEYS[name], buckets)
+
+    dim = write(mv.dim_movie(s["movies"]), "dim_movie")
+    write(mv.dim_director(s["movie_director_bridge"], s["names"]), "dim_director")
+    write(s["movie_genre_bridge"], "bridge_movie_genre")
+    write(s["movie_director_bridge"], "bridge_movie_director")
+    write(mv.fact_movie_ratings(s["ratings"], dim), "fact_movie_ratings")
 
 
 def stored_gold(store: Warehouse) -> mv.Gold:
@@ -94,10 +113,12 @@ def refresh_warehouse(
     cfg: FilmConfig = DEFAULT,
     start: str = "bronze",
     resume: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rebuild the layers from ``start`` (or, with ``resume``, from the first unfinished one).
 
-    Returns the row count of all fourteen stored tables.
+    ``buckets`` buckets the gold tables on their join keys. Returns the row
+    count of all fourteen stored tables.
     """
     if resume:
         start = first_unfinished_layer(store) or "done"
@@ -110,5 +131,5 @@ def refresh_warehouse(
     if "silver" in todo:
         build_silver_layer(store, cfg)
     if "gold" in todo:
-        build_gold_layer(store)
+        build_gold_layer(store, buckets)
     return layer_counts(store)

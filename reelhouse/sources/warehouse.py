@@ -68,21 +68,47 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'"
         )
 
-    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace table ``layer.name`` whole with ``df`` and return the stored table."""
+    def table(self, layer: str, name: str) -> str:
+        return f"`{self.database(layer)}`.`{name}`"
+
+    def write(
+        self, df: DataFrame, layer: str, name: str, bucket_by: str | None = None, buckets: int | None = None
+    ) -> DataFrame:
+        """Replace table ``layer.name`` whole with ``df`` and return the stored table.
+
+        With ``bucket_by`` and ``buckets`` the table is bucketed and sorted on
+        that column, so later joins and aggregations on it read co-located
+        data without a shuffle. Rows are first hash-partitioned on the same
+        key into ``buckets`` partitions, so each bucket is written as one file.
+        """
         self.ensure_layer(layer)
-        (
-            df.write.format(self.fmt)
-            .mode("overwrite")
-            .option("path", self.path(layer, name))
-            .saveAsTable(f"`{self.database(layer)}`.`{name}`")
-        )
+        writer = df
+        if bucket_by and buckets:
+            writer = df.repartition(buckets, bucket_by)
+        w = writer.write.format(self.fmt).mode("overwrite").option("path", self.path(layer, name))
+        if bucket_by and buckets:
+            w = w.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+        w.saveAsTable(self.table(layer, name))
         return self.read(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """Scan a stored table from its files (works from a fresh session too)."""
+        """Scan a stored table.
+
+        Through the session catalog when it registers this very table (which
+        keeps bucketing), else from the files, which works from a fresh
+        session too.
+        """
+        if self._registered_here(layer, name):
+            return self.spark.table(self.table(layer, name))
         return self.spark.read.format(self.fmt).load(self.path(layer, name))
 
+    def _registered_here(self, layer: str, name: str) -> bool:
+        if not self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
+            return False
+        info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(layer, name)}")
+        loc = info.where("col_name = 'Location'").select("data_type").first()
+        return loc is not None and loc[0].rstrip("/").removeprefix("file:") == self.path(layer, name).removeprefix("file:")
+
     def is_complete(self, layer: str, name: str) -> bool:
         """True when the table's last write committed (its ``_SUCCESS`` marker exists)."""
         jvm = self.spark.sparkContext._jvm

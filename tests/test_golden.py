@@ -170,3 +170,22 @@ def test_refresh_counts_and_rerun(spark, golden_dir):
     assert again == first
     assert refresh.first_unfinished_layer(store) is None
     assert store.read("bronze", "title_basics").where(F.col("_source_file") == "title_basics.parquet").count() == 14
+
+
+def test_bucketed_gold_joins_without_shuffle(spark, golden_dir):
+    from reelhouse.plans import refresh
+    from reelhouse.sources.warehouse import Warehouse
+
+    store = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh", namespace="bucketed_")
+    refresh.refresh_warehouse(spark, golden_dir, store, buckets=4)
+    gold = refresh.stored_gold(store)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = gold.fact_movie_ratings.join(gold.bridge_movie_genre, "tconst")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        rows = [tuple(r) for r in q.rating_by_genre(gold, min_group_size=1).collect()]
+        assert rows == [("Drama", 7.03, 3), ("Comedy", 5.5, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
