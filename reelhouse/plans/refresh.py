@@ -8,6 +8,8 @@ whose tables did not all commit. Every write replaces its table whole.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +26,29 @@ LAYERS: dict[str, tuple[str, ...]] = {
 }
 
 
+def run_together(tasks: list[Callable[[], object]]) -> None:
+    """Run independent table writes as concurrent Spark jobs; re-raises the first failure.
+
+    Small tables then share the cluster instead of queueing behind each
+    other; a large one still gets every free core.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 def land_bronze(
     spark: SparkSession, source_dir: str, store: Warehouse, ingested_at: dt.datetime | None = None, fmt: str = "parquet"
 ) -> None:
     """Write the four raw dumps as bronze tables, verbatim plus provenance columns."""
     stamp = ingested_at or dt.datetime.now(dt.timezone.utc)
-    for name in RAW_TABLES:
+
+    def land(name: str) -> Callable[[], object]:
         source = f"{name}.parquet" if fmt == "parquet" else f"{name}.{fmt}"
-        store.write(with_provenance(read_raw(spark, source_dir, name, fmt), source, stamp), "bronze", name)
+        return lambda: store.write(with_provenance(read_raw(spark, source_dir, name, fmt), source, stamp), "bronze", name)
+
+    store.ensure_layer("bronze")
+    run_together([land(name) for name in RAW_TABLES])
 
 
 def build_silver_layer(store: Warehouse, cfg: FilmConfig = DEFAULT) -> None:
@@ -41,11 +58,17 @@ def build_silver_layer(store: Warehouse, cfg: FilmConfig = DEFAULT) -> None:
     cleaning runs once.
     """
     b = {name: store.read("bronze", name) for name in RAW_TABLES}
-    movies = store.write(mv.clean_movies(b["title_basics"], cfg), "silver", "movies")
-    store.write(mv.clean_ratings(b["title_ratings"], cfg), "silver", "ratings")
-    store.write(mv.genre_bridge(movies, cfg), "silver", "movie_genre_bridge")
-    store.write(mv.director_bridge(b["title_crew"], movies, cfg), "silver", "movie_director_bridge")
-    store.write(mv.clean_names(b["name_basics"]), "silver", "names")
+    store.ensure_layer("silver")
+    run_together([
+        lambda: store.write(mv.clean_movies(b["title_basics"], cfg), "silver", "movies"),
+        lambda: store.write(mv.clean_ratings(b["title_ratings"], cfg), "silver", "ratings"),
+        lambda: store.write(mv.clean_names(b["name_basics"]), "silver", "names"),
+    ])
+    movies = store.read("silver", "movies")
+    run_together([
+        lambda: store.write(mv.genre_bridge(movies, cfg), "silver", "movie_genre_bridge"),
+        lambda: store.write(mv.director_bridge(b["title_crew"], movies, cfg), "silver", "movie_director_bridge"),
+    ])
 
 
 # Join key of each gold table, used for bucketing.
@@ -67,14 +90,19 @@ def build_gold_layer(store: Warehouse, buckets: int | None = None) -> None:
     """
     s = {name: store.read("silver", name) for name in LAYERS["silver"]}
 
-    def write(df: DataFrame, name: str) -> DataFrame:
-        return store.write(df, "gold", name, GOLD_KEYS[name], buckets)
-
-    dim = write(mv.dim_movie(s["movies"]), "dim_movie")
-    write(mv.dim_director(s["movie_director_bridge"], s["names"]), "dim_director")
-    write(s["movie_genre_bridge"], "bridge_movie_genre")
-    write(s["movie_director_bridge"], "bridge_movie_director")
-    write(mv.fact_movie_ratings(s["ratings"], dim), "fact_movie_ratings")
+    def write(df: DataFrame, name: str) -> Callable[[], object]:
+        return lambda: store.write(df, "gold", name, GOLD_KEYS[name], buckets)
+
+    store.ensure_layer("gold")
+    # The film dimension has exactly the keys of the stored silver films, so
+    # the fact can be restricted by those and all five tables build at once.
+    run_together([
+        write(mv.dim_movie(s["movies"]), "dim_movie"),
+        write(mv.dim_director(s["movie_director_bridge"], s["names"]), "dim_director"),
+        write(s["movie_genre_bridge"], "bridge_movie_genre"),
+        write(s["movie_director_bridge"], "bridge_movie_director"),
+        write(mv.fact_movie_ratings(s["ratings"], s["movies"]), "fact_movie_ratings"),
+    ])
 
 
 def stored_gold(store: Warehouse) -> mv.Gold:
