@@ -233,6 +233,67 @@ def exact_quantiles(
     return oc.groupBy(*by).agg(*aggs)
 
 
+def quantiles(
+    df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str], relative_error: float = 0.01
+) -> DataFrame:
+    """Quantiles of a column, NULLs ignored: one row ``(n_values, <names>)``.
+
+    ``relative_error=0`` gives exact lower quantiles (``exact_quantiles``);
+    otherwise Spark's bounded-error summary with that rank error.
+    """
+    if relative_error <= 0:
+        return exact_quantiles(df, value, probs, names)
+    accuracy = int(round(1 / relative_error))
+    q = df.agg(F.count(value).alias("n_values"), F.percentile_approx(value, list(probs), accuracy).alias("_q"))
+    return q.select("n_values", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def having_min_count(grouped: DataFrame, count_col: str, n: int) -> DataFrame:
+    """Groups whose size column is at least ``n`` (SQL ``HAVING``)."""
+    return grouped.where(F.col(count_col) >= F.lit(n))
+
+
+def sort_by(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """A total order: pass the ordering columns followed by a unique tie-break."""
+    return df.orderBy(*order)
+
+
+def cohort_summary(
+    stats: DataFrame,
+    size_col: str,
+    threshold: int,
+    measures: dict[str, str],
+    labels: tuple[str, str] = ("prolific", "occasional"),
+    count_name: str = "n_directors",
+    digits: int = 2,
+) -> DataFrame:
+    """Split groups at ``size_col >= threshold`` and average their already rounded statistics.
+
+    One row per label, always: ``(cohort, <measure outputs>, count_name)``.
+    Each group weighs once; a measure's mean skips its NULLs and is rounded
+    half up exactly; an empty cohort has count 0 and NULL means. One global
+    aggregate with conditional sums serves both cohorts.
+    """
+    big = F.col(size_col) >= F.lit(threshold)
+    aggs = []
+    for tag, member in (("a", big), ("b", ~big)):
+        aggs.append(F.count_if(member).alias(f"{tag}_count"))
+        for j, col in enumerate(measures.values()):
+            total, count = mean_of_rounded(F.when(member, F.col(col)), digits)
+            aggs += [total.alias(f"{tag}_s{j}"), count.alias(f"{tag}_n{j}")]
+    one = stats.agg(*aggs)
+    rows = [
+        one.select(
+            F.lit(label).alias("cohort"),
+            *[mean_half_up(F.col(f"{tag}_s{j}"), F.col(f"{tag}_n{j}"), digits, digits).alias(out)
+              for j, out in enumerate(measures)],
+            F.col(f"{tag}_count").cast("long").alias(count_name),
+        )
+        for label, tag in zip(labels, ("a", "b"))
+    ]
+    return rows[0].unionByName(rows[1])
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows by ``order`` (a total order), with a 1-based ``rank``.
 
@@ -261,7 +322,11 @@ __all__ = [
     "mean_half_up",
     "mean_of_rounded",
     "ordered_counts",
+    "cohort_summary",
+    "having_min_count",
     "pearson",
+    "quantiles",
+    "sort_by",
     "stddev_half_up",
     "top_k",
     "top_k_per_group",

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.aggregate import DEC, _floor_div
+from reelhouse.operators.aggregate import DEC, _floor_div, quantiles
 
 
 def pct_half_up(part: Column, whole: Column, digits: int = 2) -> Column:
@@ -78,3 +78,35 @@ def conflicting_duplicates(df: DataFrame, key: str, table_name: str) -> DataFram
     return per_key.where(F.col("n_versions") >= 2).select(
         F.lit(table_name).alias("table_name"), F.col(key).alias("key_value"), "n_rows", "n_versions"
     )
+
+
+def iqr_outliers(df: DataFrame, col: str, k: float = 1.5, relative_error: float = 0.01) -> DataFrame:
+    """Quartiles, fences ``q1 - k*IQR`` and ``q3 + k*IQR``, and the count strictly outside them.
+
+    One row: ``(n_values, q1, q3, lower_fence, upper_fence, n_outliers)``;
+    nothing is removed. ``relative_error=0`` uses exact quartiles. Values
+    are reduced to distinct values with counts before the one-row fence
+    result (one row by construction) is broadcast to them.
+    """
+    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    quart = quantiles(values, "v", [0.25, 0.75], ["q1", "q3"], relative_error)
+    fences = quart.select(
+        F.coalesce("n_values", F.lit(0)).alias("n_values"),
+        F.col("q1").cast("double").alias("q1"),
+        F.col("q3").cast("double").alias("q3"),
+    ).withColumns(
+        {
+            "lower_fence": F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")),
+            "upper_fence": F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")),
+            "_k": F.lit(1),
+        }
+    )
+    counts = values.groupBy("v").agg(F.count("*").alias("_c")).withColumn("_k", F.lit(1))
+    outside = (F.col("v") < F.col("lower_fence")) | (F.col("v") > F.col("upper_fence"))
+    n_out = counts.join(F.broadcast(fences.select("_k", "lower_fence", "upper_fence")), "_k").agg(
+        F.coalesce(F.sum(F.when(outside, F.col("_c"))), F.lit(0)).cast("long").alias("n_outliers"),
+        F.lit(1).alias("_k"),
+    )
+    return fences.join(n_out, "_k").select(
+        F.col("n_values").cast("long"), "q1", "q3", "lower_fence", "upper_fence", "n_outliers"
+    )

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.config import DEFAULT, FilmConfig
 from reelhouse.functions.parse import is_missing, parse_decimal, parse_int32, unreadable
-from reelhouse.operators.aggregate import exact_quantiles
 from reelhouse.operators.clean import keep_equal
-from reelhouse.operators.quality import completeness, duplicate_keys, range_violations
+from reelhouse.operators.quality import completeness, duplicate_keys, iqr_outliers, range_violations
 from reelhouse.plans.movies import Gold, Raw
 
 
@@ -76,50 +75,14 @@ def vote_values(title_ratings: DataFrame) -> DataFrame:
     return title_ratings.select(parse_int32("numVotes").alias("v")).where(F.col("v").isNotNull())
 
 
-def _fenced(quart: DataFrame, values: DataFrame, k: float) -> DataFrame:
-    """Add fences to a one-row quartile result and count values strictly outside them.
-
-    Values are first reduced to distinct values with counts; the one-row
-    quartile result is broadcast to them (its size is one row by construction).
-    """
-    fences = quart.withColumns(
-        {
-            "lower_fence": F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")),
-            "upper_fence": F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")),
-            "_k": F.lit(1),
-        }
-    )
-    counts = values.groupBy("v").agg(F.count("*").alias("_c")).withColumn("_k", F.lit(1))
-    outside = (F.col("v") < F.col("lower_fence")) | (F.col("v") > F.col("upper_fence"))
-    n_out = counts.join(F.broadcast(fences.select("_k", "lower_fence", "upper_fence")), "_k").agg(
-        F.coalesce(F.sum(F.when(outside, F.col("_c"))), F.lit(0)).cast("long").alias("n_outliers"), F.lit(1).alias("_k")
-    )
-    return fences.join(n_out, "_k").select(
-        F.col("n_values").cast("long"),
-        F.col("q1").cast("double"),
-        F.col("q3").cast("double"),
-        "lower_fence",
-        "upper_fence",
-        "n_outliers",
-    )
-
-
 def vote_outliers_iqr(title_ratings: DataFrame, cfg: FilmConfig = DEFAULT) -> DataFrame:
     """Exact quartiles (lower, as percentile_disc), fences and strict outlier count of raw votes."""
-    values = vote_values(title_ratings)
-    quart = exact_quantiles(values, "v", [0.25, 0.75], ["q1", "q3"])
-    quart = quart.select(F.coalesce("n_values", F.lit(0)).alias("n_values"), "q1", "q3")
-    return _fenced(quart, values, cfg.fence_factor)
+    return iqr_outliers(vote_values(title_ratings), "v", cfg.fence_factor, relative_error=0.0)
 
 
 def vote_outliers_iqr_approx(title_ratings: DataFrame, cfg: FilmConfig = DEFAULT) -> DataFrame:
     """As ``vote_outliers_iqr`` with quartiles from Spark's bounded-error quantile summary."""
-    values = vote_values(title_ratings)
-    accuracy = int(round(1 / cfg.quantile_error))
-    quart = values.agg(
-        F.count("*").alias("n_values"), F.percentile_approx("v", [0.25, 0.75], accuracy).alias("_q")
-    ).select("n_values", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    return _fenced(quart, values, cfg.fence_factor)
+    return iqr_outliers(vote_values(title_ratings), "v", cfg.fence_factor, relative_error=cfg.quantile_error)
 
 
 def raw_quality_audit(raw: Raw, cfg: FilmConfig = DEFAULT) -> DataFrame:

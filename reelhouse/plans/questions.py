@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from reelhouse.config import DEFAULT, FilmConfig
 from reelhouse.functions.scalar import bucket_order, bucketize, log_scale
 from reelhouse.operators.aggregate import (
+    cohort_summary,
     group_dispersion,
     group_mean,
-    mean_half_up,
-    mean_of_rounded,
+    having_min_count,
     pearson,
+    sort_by,
     top_k,
 )
 from reelhouse.operators.join import join_bridge, join_dimension
@@ -51,9 +52,9 @@ def rating_by_genre(
     films = join_bridge(relevant_ratings(gold.fact_movie_ratings, min_votes), gold.bridge_movie_genre, "tconst")
     stats = group_mean(films, ["genre"], "average_rating", scale=scale)
     return (
-        stats.where(F.col("n_movies") >= F.lit(min_group_size))
+        having_min_count(stats, "n_movies", min_group_size)
         .select("genre", "avg_rating", "n_movies")
-        .orderBy(F.desc("avg_rating"), F.asc("genre"))
+        .transform(lambda df: sort_by(df, [F.desc("avg_rating"), F.asc("genre")]))
     )
 
 
@@ -124,27 +125,11 @@ def director_cohorts(stats: DataFrame, min_films: int = DEFAULT.min_films) -> Da
     mean_of_means and mean_stddev average the already rounded per-director
     values, each director weighing once; one-film directors have no
     deviation and count only in the other columns. An empty cohort still
-    yields its row, with count 0 and NULL means. One global aggregate with
-    conditional sums serves both cohorts.
+    yields its row, with count 0 and NULL means.
     """
-    prolific = F.col("n_movies") >= F.lit(min_films)
-    aggs = []
-    for name, member in (("p", prolific), ("o", ~prolific)):
-        ms, mn = mean_of_rounded(F.when(member, F.col("avg_rating")))
-        ss, sn = mean_of_rounded(F.when(member, F.col("stddev_rating")))
-        aggs += [ms.alias(f"{name}_ms"), mn.alias(f"{name}_mn"), ss.alias(f"{name}_ss"), sn.alias(f"{name}_sn")]
-    one = stats.agg(*aggs)
-    rows = []
-    for label, name in (("prolific", "p"), ("occasional", "o")):
-        rows.append(
-            one.select(
-                F.lit(label).alias("cohort"),
-                mean_half_up(F.col(f"{name}_ms"), F.col(f"{name}_mn"), 2, 2).alias("mean_of_means"),
-                mean_half_up(F.col(f"{name}_ss"), F.col(f"{name}_sn"), 2, 2).alias("mean_stddev"),
-                F.col(f"{name}_mn").cast("long").alias("n_directors"),
-            )
-        )
-    return rows[0].unionByName(rows[1])
+    return cohort_summary(
+        stats, "n_movies", min_films, {"mean_of_means": "avg_rating", "mean_stddev": "stddev_rating"}
+    )
 
 
 def top_directors(stats: DataFrame, min_films: int = DEFAULT.min_films, k: int = DEFAULT.top_k) -> DataFrame:

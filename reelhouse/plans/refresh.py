@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.config import DEFAULT, FilmConfig
 from reelhouse.plans import movies as mv
-from reelhouse.sources.raw import RAW_TABLES, read_raw, with_provenance
+from reelhouse.sources.raw import RAW_TABLES, read_delimited, read_raw, with_provenance
 from reelhouse.sources.warehouse import Warehouse, row_counts
 
 LAYERS: dict[str, tuple[str, ...]] = {
@@ -38,17 +38,33 @@ def run_together(tasks: list[Callable[[], object]]) -> None:
 
 
 def land_bronze(
-    spark: SparkSession, source_dir: str, store: Warehouse, ingested_at: dt.datetime | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    store: Warehouse,
+    ingested_at: dt.datetime | None = None,
+    fmt: str = "parquet",
+    manifest: dict[str, str] | None = None,
 ) -> None:
-    """Write the four raw dumps as bronze tables, verbatim plus provenance columns."""
+    """Write the raw dumps as bronze tables, verbatim plus provenance columns.
+
+    ``manifest`` maps a bronze table name to a file (or folder or glob) under
+    ``source_dir``, read as tab-separated text with a header; without it the
+    four catalogue tables are read in ``fmt``. One timestamp is shared by the
+    whole load.
+    """
     stamp = ingested_at or dt.datetime.now(dt.timezone.utc)
 
     def land(name: str) -> Callable[[], object]:
+        if manifest is not None:
+            source = manifest[name]
+            return lambda: store.write(
+                with_provenance(read_delimited(spark, f"{source_dir}/{source}"), source, stamp), "bronze", name
+            )
         source = f"{name}.parquet" if fmt == "parquet" else f"{name}.{fmt}"
         return lambda: store.write(with_provenance(read_raw(spark, source_dir, name, fmt), source, stamp), "bronze", name)
 
     store.ensure_layer("bronze")
-    run_together([land(name) for name in RAW_TABLES])
+    run_together([land(name) for name in (manifest or RAW_TABLES)])
 
 
 def build_silver_layer(store: Warehouse, cfg: FilmConfig = DEFAULT) -> None:

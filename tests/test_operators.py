@@ -163,3 +163,25 @@ def test_with_previous_across_segments(spark):
     assert got[("hot", 0)] is None and got[("cold", 1)] is None
     assert all(got[("hot", i)] == (i - 1) * 10 for i in range(1, 40))
     assert got[("cold", 2)] == 5
+
+
+def test_iqr_outliers_fence_is_not_outlier(spark):
+    from reelhouse.operators.quality import iqr_outliers
+
+    # q1 = 2, q3 = 4, fences -1 and 7: the value 7 sits on the fence, 8 is outside.
+    df = spark.createDataFrame([(v,) for v in (1, 2, 3, 4, 7, 2, 3, 4, 8)], "v int")
+    row = iqr_outliers(df, "v", 1.5, relative_error=0.0).first()
+    assert (row.q1, row.q3, row.lower_fence, row.upper_fence, row.n_outliers) == (2.0, 4.0, -1.0, 7.0, 1)
+
+
+def test_ingest_from_delimited_manifest(spark):
+    from reelhouse.plans.refresh import land_bronze
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up dump: a stray quote, an exact copy and a missing-value sentinel.
+    with open(os.path.join(folder, "names.tsv"), "w", encoding="utf-8") as fh:
+        fh.write('nconst\tprimaryName\nnm1\tAsh "Vale\nnm1\tAsh "Vale\nnm2\t\\N\n')
+    store = Warehouse(spark, os.path.join(folder, "wh"), namespace="manifest_")
+    land_bronze(spark, folder, store, manifest={"name_basics": "names.tsv"})
+    rows = sorted(tuple(r)[:3] for r in store.read("bronze", "name_basics").collect())
+    assert rows == [("nm1", 'Ash "Vale', "names.tsv"), ("nm1", 'Ash "Vale', "names.tsv"), ("nm2", "\\N", "names.tsv")]
