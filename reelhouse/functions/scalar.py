@@ -71,4 +71,5 @@ def normalize_key(c: Column | str) -> Column:
     """Matching key for free text: NFC form, lower case, white space runs collapsed, trimmed."""
     from reelhouse.functions.unicode import nfc
 
-    return F.trim(F.regexp_replace(F.lower(nfc(_col(c))), r"\s+", " "))
+    # (?U) makes \s match every Unicode white-space character, not only ASCII ones.
+    return F.trim(F.regexp_replace(F.lower(nfc(_col(c))), r"(?U)\s+", " "))

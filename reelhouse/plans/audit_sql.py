@@ -184,3 +184,26 @@ UNION ALL SELECT 'lower_fence', 'numVotes', lower_fence FROM ({VOTE_OUTLIERS_IQR
 UNION ALL SELECT 'upper_fence', 'numVotes', upper_fence FROM ({VOTE_OUTLIERS_IQR_SQL}) l
 UNION ALL SELECT 'outliers', 'numVotes', CAST(n_outliers AS DOUBLE) FROM ({VOTE_OUTLIERS_IQR_SQL}) m
 """
+
+
+# Unicode white space (the White_Space property), as a regular-expression class.
+WHITE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _key(col: str) -> str:
+    return f"trim(regexp_replace(lower(nfc_normalize({col})), '{WHITE_SPACE}', ' ', 'g'))"
+
+
+POSSIBLE_DUPLICATE_FILMS_SQL = STAR_CTES + f"""
+SELECT title_key, start_year, CAST(count(DISTINCT tconst) AS BIGINT) AS n_movies, list_sort(list(DISTINCT tconst)) AS tconsts
+FROM (SELECT tconst, start_year, {_key('primary_title')} AS title_key FROM dim_movie
+      WHERE start_year IS NOT NULL AND primary_title IS NOT NULL) t
+GROUP BY title_key, start_year HAVING count(DISTINCT tconst) >= 2
+"""
+
+NAMESAKE_DIRECTORS_SQL = STAR_CTES + f"""
+SELECT name_key, CAST(count(DISTINCT nconst) AS BIGINT) AS n_directors, list_sort(list(DISTINCT nconst)) AS nconsts
+FROM (SELECT nconst, {_key('primary_name')} AS name_key FROM dim_director
+      WHERE primary_name IS NOT NULL AND primary_name <> {SENTINEL}) t
+GROUP BY name_key HAVING count(DISTINCT nconst) >= 2
+"""

@@ -150,7 +150,7 @@ def test_duplicate_keys_counts_keys(spark):
 
 def test_normalize_key(spark):
     # Made-up titles: one with a decomposed accent, case and extra spaces.
-    df = spark.createDataFrame([("  Cafe\u0301   Noir ",), ("CAF\u00c9 NOIR",)], "t string")
+    df = spark.createDataFrame([("  Cafe\u0301   Noir ",), ("CAF\u00c9\u00a0NOIR",)], "t string")
     keys = {r.k for r in df.select(normalize_key("t").alias("k")).collect()}
     assert keys == {"caf\u00e9 noir"}
 

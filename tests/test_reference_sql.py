@@ -58,6 +58,8 @@ AUDIT_CASES = [
     (jobs.known_for_bridge, a.KNOWN_FOR_BRIDGE_SQL),
     (jobs.profession_counts, a.PROFESSION_COUNTS_SQL),
     (jobs.raw_quality_audit, a.RAW_QUALITY_AUDIT_SQL),
+    (jobs.possible_duplicate_films, a.POSSIBLE_DUPLICATE_FILMS_SQL),
+    (jobs.namesake_directors, a.NAMESAKE_DIRECTORS_SQL),
 ]
 
 
