@@ -68,8 +68,16 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def normalize_key(c: Column | str) -> Column:
-    """Matching key for free text: NFC form, lower case, white space runs collapsed, trimmed."""
+    """Matching key for free text: NFC form, lower case, white space runs collapsed, trimmed.
+
+    ASCII text is already in NFC form, so only values with a non-ASCII
+    character are sent to the normalising UDF; the others reach it as NULL,
+    which Arrow ships as a bitmap bit.
+    """
     from reelhouse.functions.unicode import nfc
 
+    raw = _col(c)
+    non_ascii = raw.rlike(r"[^\x00-\x7F]")
+    text = F.coalesce(nfc(F.when(non_ascii, raw)), raw)
     # (?U) makes \s match every Unicode white-space character, not only ASCII ones.
-    return F.trim(F.regexp_replace(F.lower(nfc(_col(c))), r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
