@@ -113,3 +113,28 @@ def test_stream_restart_equals_single_run(spark):
     n_distinct = updates.select("update_id").distinct().count()
     assert ing.count() == n_distinct == again.count()
     assert ing.select("update_id").distinct().count() == n_distinct
+
+
+def test_hourly_stream_emits_closed_windows_once(spark):
+    updates = spark.read.parquet(f"{data_dir('sf0.01')}/rating_updates.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Feed files in arrival order: one file per arrival day.
+    days = updates.withColumn("_d", F.date_format("received_at", "yyyyMMdd"))
+    names = sorted(r._d for r in days.select("_d").distinct().collect())
+    for i, d in enumerate(names):
+        folder = "early" if i < len(names) // 2 else "late"
+        days.where(F.col("_d") == d).drop("_d").coalesce(1).write.parquet(f"{root}/{folder}/{d}")
+    first = feed_stream.stream_update_volume_hourly(spark, f"{root}/early/*", f"{root}/out", f"{root}/ck", 2, 4)
+    n_first = first.count()
+    for d in names[len(names) // 2:]:
+        spark.read.parquet(f"{root}/late/{d}").coalesce(1).write.parquet(f"{root}/early/{d}")
+    out = feed_stream.stream_update_volume_hourly(spark, f"{root}/early/*", f"{root}/out", f"{root}/ck", 2, 4)
+    got = {r.window_start: (r.n_updates, r.n_titles, r.n_valid) for r in out.collect()}
+    assert out.count() == len(got) > n_first > 0
+    mark = updates.agg(F.max("received_at")).first()[0]
+    want = {
+        r.window_start: (r.n_updates, r.n_titles, r.n_valid)
+        for r in feed.update_volume_hourly(updates).collect()
+        if r.window_end + dt.timedelta(hours=2) <= mark
+    }
+    assert got == want
