@@ -286,6 +286,14 @@ def vote_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.vote_concentration(_gold(spark, source_dir))
 
 
+def genre_vote_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.genre_vote_share(_gold(spark, source_dir))
+
+
+def decade_vote_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.decade_vote_quartiles(_gold(spark, source_dir))
+
+
 def approx_median_rating_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.approx_median_rating_by_genre(_gold(spark, source_dir))
 

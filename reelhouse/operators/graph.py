@@ -68,7 +68,10 @@ def co_membership_pagerank(
     if n == 0:
         return nodes.select(node, F.lit(None).cast("double").alias("score")).limit(0)
     base = (1.0 - damping) / n
-    scores = _checkpoint(nodes.withColumn("score", F.lit(1.0 / n)))
+    # Start near the fixed point: without teleporting, a walk on an
+    # undirected weighted graph settles in proportion to node weight.
+    total_w = nodes.agg(F.sum("_w")).first()[0]
+    scores = _checkpoint(nodes.withColumn("score", F.lit(base) + F.lit(damping / total_w) * F.col("_w")))
     for i in range(1, max_iter + 1):
         c = scores.select(node, (F.col("score") / F.col("_w")).alias("_c"))
         rows = m.join(c, node).withColumn("_f", F.sum("_c").over(Window.partitionBy(group)))

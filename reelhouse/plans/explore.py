@@ -278,3 +278,42 @@ def approx_directors_per_genre(gold: Gold, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("genre").agg(F.approx_count_distinct("nconst", rsd).cast("long").alias("n_directors_approx"))
 
 
+
+
+def genre_vote_share(gold: Gold, min_votes: int = DEFAULT.min_votes) -> DataFrame:
+    """Share of a decade's votes that go to films carrying each genre, well-voted films.
+
+    Films need a known decade and at least one genre. A film with several
+    genres counts fully in each, so a decade's shares may add up to more
+    than 1. Columns: ``decade, genre, n_movies, total_votes, share``.
+    """
+    films = rated_films(gold, min_votes).where(F.col("decade").isNotNull()).select(
+        "tconst", "decade", F.col("num_votes").cast("long").alias("v")
+    )
+    per_pair = gold.bridge_movie_genre.join(films, "tconst").groupBy("decade", "genre").agg(
+        F.count("*").cast("long").alias("n_movies"), F.sum("v").cast("long").alias("total_votes")
+    )
+    per_decade = films.join(gold.bridge_movie_genre.select("tconst"), "tconst", "left_semi").groupBy("decade").agg(
+        F.sum("v").alias("_decade_votes")
+    )
+    return per_pair.join(per_decade, "decade").select(
+        "decade", "genre", "n_movies", "total_votes",
+        F.when(F.col("_decade_votes") > 0, F.col("total_votes") / F.col("_decade_votes")).alias("share"),
+    )
+
+
+def decade_vote_quartiles(gold: Gold, ranges: int = 64) -> DataFrame:
+    """Exact lower quartiles and median of vote counts of rated kept films per decade.
+
+    Uses ``ordered_counts`` with value ranges shared by all decades, so a
+    decade holding most films is still counted in parallel pieces.
+    """
+    films = gold.fact_movie_ratings.join(gold.dim_movie.select("tconst", "decade"), "tconst").where(
+        F.col("decade").isNotNull()
+    ).select("decade", F.col("num_votes").alias("v"))
+    q = exact_quantiles(films, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=["decade"], ranges=ranges)
+    return q.select(
+        "decade", F.col("n_values").cast("long").alias("n_movies"),
+        F.col("q1").cast("int").alias("q1_votes"), F.col("median").cast("int").alias("median_votes"),
+        F.col("q3").cast("int").alias("q3_votes"),
+    )

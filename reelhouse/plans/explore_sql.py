@@ -125,3 +125,20 @@ SELECT CAST(count(*) AS BIGINT) AS n_movies, CAST(coalesce(sum(v), 0) AS BIGINT)
   CASE WHEN sum(v) > 0 THEN sum(v * (2 * ra - n - 1)) / (max(n) * sum(v)) END AS gini
 FROM s
 """
+
+GENRE_VOTE_SHARE_SQL = STAR_CTES + f"""
+, films AS (SELECT tconst, decade, CAST(num_votes AS BIGINT) AS v FROM {RATED} r WHERE decade IS NOT NULL),
+per_decade AS (SELECT decade, sum(v) AS dv FROM films WHERE tconst IN (SELECT tconst FROM movie_genre_bridge) GROUP BY decade)
+SELECT f.decade, b.genre, CAST(count(*) AS BIGINT) AS n_movies, CAST(sum(f.v) AS BIGINT) AS total_votes,
+  CASE WHEN max(p.dv) > 0 THEN sum(f.v) / max(p.dv) END AS share
+FROM films f JOIN movie_genre_bridge b USING (tconst) JOIN per_decade p USING (decade)
+GROUP BY f.decade, b.genre
+"""
+
+DECADE_VOTE_QUARTILES_SQL = STAR_CTES + """
+SELECT decade, CAST(count(*) AS BIGINT) AS n_movies,
+  CAST(quantile_disc(num_votes, 0.25) AS INTEGER) AS q1_votes,
+  CAST(quantile_disc(num_votes, 0.5) AS INTEGER) AS median_votes,
+  CAST(quantile_disc(num_votes, 0.75) AS INTEGER) AS q3_votes
+FROM fact_movie_ratings JOIN dim_movie USING (tconst) WHERE decade IS NOT NULL GROUP BY decade
+"""

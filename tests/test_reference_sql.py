@@ -82,6 +82,8 @@ ANALYSIS_CASES = [
     (jobs.runtime_correlation_by_genre, e.RUNTIME_CORRELATION_BY_GENRE_SQL),
     (jobs.rating_histogram, e.RATING_HISTOGRAM_SQL),
     (jobs.vote_concentration, e.VOTE_CONCENTRATION_SQL),
+    (jobs.genre_vote_share, e.GENRE_VOTE_SHARE_SQL),
+    (jobs.decade_vote_quartiles, e.DECADE_VOTE_QUARTILES_SQL),
     (jobs.stream_rating_state, f.STREAM_RATING_STATE_SQL),
     (jobs.ingest_rating_updates, f.INGEST_RATING_UPDATES_SQL),
     (jobs.update_volume_hourly, f.UPDATE_VOLUME_HOURLY_SQL),
