@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder for warehouse, stream and checkpoint files.
 
-    On a cluster this is shared storage that every executor and a restarted
-    driver can read. Raises when the session names none.
+    The session's ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder); when neither is set, a ``reelhouse`` folder under the catalog's
+    ``spark.sql.warehouse.dir``, which a cluster's catalog already needs on
+    shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -29,7 +31,7 @@ def scratch_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for warehouse and checkpoint files")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/reelhouse"
     return root.rstrip("/")
 
 

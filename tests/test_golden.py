@@ -189,3 +189,25 @@ def test_bucketed_gold_joins_without_shuffle(spark, golden_dir):
         assert rows == [("Drama", 7.03, 3), ("Comedy", 5.5, 2)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_refresh_resumes_after_a_stop(spark, golden_dir):
+    import glob
+    import os
+
+    from reelhouse.plans import refresh
+    from reelhouse.sources.warehouse import Warehouse
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
+    store = Warehouse(spark, root, namespace="resume_")
+    first = sorted(tuple(r) for r in refresh.refresh_warehouse(spark, golden_dir, store).collect())
+    # Simulate a stop while the silver names table was being rewritten: no
+    # commit marker, and a stray partial file beside the old output.
+    os.remove(f"{root}/silver/names/_SUCCESS")
+    with open(f"{root}/silver/names/part-99999-partial.parquet", "wb") as fh:
+        fh.write(b"partial")
+    assert refresh.first_unfinished_layer(store) == "silver"
+    again = sorted(tuple(r) for r in refresh.refresh_warehouse(spark, golden_dir, store, resume=True).collect())
+    assert again == first
+    assert not glob.glob(f"{root}/silver/names/part-99999*")
+    assert refresh.first_unfinished_layer(store) is None
