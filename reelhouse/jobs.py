@@ -11,9 +11,7 @@ and filter the question does not need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelhouse.config import DEFAULT
 from reelhouse.plans import audit, catalogue, explore, feed, questions
 from reelhouse.plans import movies as mv
 from reelhouse.plans import refresh
