@@ -3,11 +3,10 @@
 A co-membership graph links two nodes that share a group. Materialising
 those links costs the square of the group size, so both algorithms here
 work on the membership rows directly: a node passes its value to its
-groups, a group aggregates, and passes the result back. Each iteration reads the
-previous one's result once, so the plan grows linearly between checkpoints. Each iteration is a
-pair of joins and aggregations; the working table is checkpointed to the
-session's shared checkpoint folder every few iterations so lineage stays
-short and a lost executor recomputes at most a few iterations.
+groups, a group aggregates, and passes the result back. Each iteration is a
+pair of joins and aggregations; the working table (one row per node) is
+checkpointed to the session's shared checkpoint folder every iteration, so
+plans stay small and a lost executor recomputes at most one iteration.
 """
 
 from __future__ import annotations
@@ -47,8 +46,8 @@ def connected_components(members: DataFrame, node: str, group: str, max_iter: in
 
 
 def co_membership_pagerank(
-    members: DataFrame, node: str, group: str, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 300,
-    check_every: int = 10,
+    members: DataFrame, node: str, group: str, damping: float = 0.85, tol: float = 5e-6, max_iter: int = 300,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank of the weighted co-membership graph: ``(node, score)``.
 
@@ -59,6 +58,11 @@ def co_membership_pagerank(
     ``F(g) - c(v)``, which equals the sum over neighbours of
     ``score(u) * w(u, v) / W(u)`` without listing neighbours. Only nodes with
     at least one co-member take part; scores sum to 1.
+
+    The error shrinks by the damping factor each iteration, so the distance
+    to the fixed point is about ``damping / (1 - damping)`` times the last
+    change; iterations stop when the largest relative change is below
+    ``tol``.
     """
     m = members.select(node, group).distinct()
     sizes = m.groupBy(group).agg(F.count("*").alias("_size")).where(F.col("_size") >= 2)
@@ -76,11 +80,12 @@ def co_membership_pagerank(
         c = scores.select(node, (F.col("score") / F.col("_w")).alias("_c"))
         rows = m.join(c, node).withColumn("_f", F.sum("_c").over(Window.partitionBy(group)))
         inflow = rows.groupBy(node).agg(F.sum(F.col("_f") - F.col("_c")).alias("_in"))
-        new = nodes.join(inflow, node, "left").select(
-            node, "_w", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
+        new = _checkpoint(
+            nodes.join(inflow, node, "left").select(
+                node, "_w", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
+            )
         )
         if i % check_every == 0:
-            new = _checkpoint(new)
             delta = new.join(scores.select(node, F.col("score").alias("_old")), node).agg(
                 F.max(F.abs(F.col("score") - F.col("_old")) / F.col("_old")).alias("d")
             ).first()["d"]
