@@ -165,7 +165,9 @@ def title_type_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    return _gold(spark, source_dir).dim_movie.orderBy("tconst").limit(n)
+    from reelhouse.operators.aggregate import preview
+
+    return preview(_gold(spark, source_dir).dim_movie, n, ["tconst"])
 
 
 def possible_duplicate_films(spark: SparkSession, source_dir: str) -> DataFrame:

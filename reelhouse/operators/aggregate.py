@@ -294,6 +294,11 @@ def cohort_summary(
     return rows[0].unionByName(rows[1])
 
 
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """A few rows for inspection; the first ``n`` by ``order_by``, else arbitrary ones."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows by ``order`` (a total order), with a 1-based ``rank``.
 
@@ -325,6 +330,7 @@ __all__ = [
     "cohort_summary",
     "having_min_count",
     "pearson",
+    "preview",
     "quantiles",
     "sort_by",
     "stddev_half_up",

@@ -144,10 +144,19 @@ def first_unfinished_layer(store: Warehouse) -> str | None:
     return None
 
 
-def ingest(spark: SparkSession, source_dir: str, store: Warehouse, ingested_at: dt.datetime | None = None) -> DataFrame:
+def ingest(
+    spark: SparkSession,
+    source_dir: str,
+    store: Warehouse,
+    ingested_at: dt.datetime | None = None,
+    manifest: dict[str, str] | None = None,
+) -> DataFrame:
     """Land the bronze layer and report ``(table_name, n_rows)`` from the written tables."""
-    land_bronze(spark, source_dir, store, ingested_at)
-    return layer_counts(store, ("bronze",)).select("table_name", "n_rows")
+    land_bronze(spark, source_dir, store, ingested_at, manifest=manifest)
+    names = tuple(manifest) if manifest else RAW_TABLES
+    return row_counts({name: store.read("bronze", name) for name in names}).select(
+        "table_name", F.col("n_rows").cast("long")
+    )
 
 
 def refresh_warehouse(

@@ -211,3 +211,15 @@ def test_refresh_resumes_after_a_stop(spark, golden_dir):
     assert again == first
     assert not glob.glob(f"{root}/silver/names/part-99999*")
     assert refresh.first_unfinished_layer(store) is None
+
+
+def test_question_totals_agree(spark):
+    from tests.conftest import data_dir
+
+    gold = gold_from_raw(spark, data_dir("sf0.01"))
+    above = gold.fact_movie_ratings.where("num_votes >= 1000")
+    unknown_year = above.join(gold.dim_movie.where("decade IS NULL"), "tconst").count()
+    by_decade = sum(r.n_movies for r in q.rating_by_decade(gold).collect()) + unknown_year
+    by_runtime = sum(r.n_movies for r in q.rating_by_runtime(gold, nulls="last").collect())
+    upper_bands = sum(r.n_movies for r in q.rating_by_popularity(gold).collect() if r.votes_bucket != "< 1k")
+    assert by_decade == by_runtime == upper_bands == above.count()
