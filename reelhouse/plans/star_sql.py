@@ -221,3 +221,27 @@ FROM (
   FROM fact_movie_ratings
 ) t GROUP BY votes_bucket
 """
+
+INGEST_RAW_DUMPS_SQL = """
+SELECT 'title_basics' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM title_basics
+UNION ALL SELECT 'title_ratings', CAST(count(*) AS BIGINT) FROM title_ratings
+UNION ALL SELECT 'title_crew', CAST(count(*) AS BIGINT) FROM title_crew
+UNION ALL SELECT 'name_basics', CAST(count(*) AS BIGINT) FROM name_basics
+"""
+
+REFRESH_WAREHOUSE_SQL = STAR_CTES + """
+SELECT 'bronze' AS layer, 'title_basics' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM title_basics
+UNION ALL SELECT 'bronze', 'title_ratings', CAST(count(*) AS BIGINT) FROM title_ratings
+UNION ALL SELECT 'bronze', 'title_crew', CAST(count(*) AS BIGINT) FROM title_crew
+UNION ALL SELECT 'bronze', 'name_basics', CAST(count(*) AS BIGINT) FROM name_basics
+UNION ALL SELECT 'silver', 'movies', CAST(count(*) AS BIGINT) FROM movies
+UNION ALL SELECT 'silver', 'ratings', CAST(count(*) AS BIGINT) FROM ratings
+UNION ALL SELECT 'silver', 'movie_genre_bridge', CAST(count(*) AS BIGINT) FROM movie_genre_bridge
+UNION ALL SELECT 'silver', 'movie_director_bridge', CAST(count(*) AS BIGINT) FROM movie_director_bridge
+UNION ALL SELECT 'silver', 'names', CAST(count(*) AS BIGINT) FROM names
+UNION ALL SELECT 'gold', 'dim_movie', CAST(count(*) AS BIGINT) FROM dim_movie
+UNION ALL SELECT 'gold', 'dim_director', CAST(count(*) AS BIGINT) FROM dim_director
+UNION ALL SELECT 'gold', 'bridge_movie_genre', CAST(count(*) AS BIGINT) FROM movie_genre_bridge
+UNION ALL SELECT 'gold', 'bridge_movie_director', CAST(count(*) AS BIGINT) FROM movie_director_bridge
+UNION ALL SELECT 'gold', 'fact_movie_ratings', CAST(count(*) AS BIGINT) FROM fact_movie_ratings
+"""

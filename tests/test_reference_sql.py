@@ -22,6 +22,8 @@ CASES = [
     (jobs.publish_gold_bridges, s.PUBLISH_GOLD_BRIDGES_SQL, False),
     (jobs.build_fact_movie_ratings, s.BUILD_FACT_MOVIE_RATINGS_SQL, False),
     (jobs.table_preview, s.TABLE_PREVIEW_SQL, True),
+    (jobs.ingest_raw_dumps, s.INGEST_RAW_DUMPS_SQL, False),
+    (jobs.refresh_warehouse, s.REFRESH_WAREHOUSE_SQL, False),
     (jobs.rating_by_genre, s.RATING_BY_GENRE_SQL, True),
     (jobs.rating_by_genre_sql, s.RATING_BY_GENRE_SQL, True),
     (jobs.runtime_rating_correlation, s.RUNTIME_RATING_CORRELATION_SQL, False),
