@@ -102,3 +102,38 @@ ANALYSIS_CASES = [
 @pytest.mark.parametrize("job,sql", ANALYSIS_CASES, ids=[c[0].__name__ for c in ANALYSIS_CASES])
 def test_analysis_matches_reference_sql(spark, duck, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
+
+
+ODD_CASES = [
+    (jobs.clean_movies, s.CLEAN_MOVIES_SQL),
+    (jobs.clean_ratings, s.CLEAN_RATINGS_SQL),
+    (jobs.build_genre_bridge, s.BUILD_GENRE_BRIDGE_SQL),
+    (jobs.build_director_bridge, s.BUILD_DIRECTOR_BRIDGE_SQL),
+    (jobs.clean_names, s.CLEAN_NAMES_SQL),
+    (jobs.director_stats, s.DIRECTOR_STATS_SQL),
+    (jobs.quarantine_rejected_titles, a.QUARANTINE_REJECTED_TITLES_SQL),
+    (jobs.quarantine_rejected_ratings, a.QUARANTINE_REJECTED_RATINGS_SQL),
+    (jobs.conflicting_duplicate_keys, a.CONFLICTING_DUPLICATE_KEYS_SQL),
+    (jobs.raw_quality_audit, a.RAW_QUALITY_AUDIT_SQL),
+    (jobs.rating_swing_alerts, f.RATING_SWING_ALERTS_SQL),
+    (jobs.stream_rating_state, f.STREAM_RATING_STATE_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    import duckdb
+
+    from tests.conftest import TABLES, data_dir
+
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir('odd')}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_dirty_rows_match_reference_sql(spark, odd_duck, job, sql):
+    from tests.conftest import data_dir
+
+    assert_same_rows(job(spark, data_dir("odd")), odd_duck, sql)
