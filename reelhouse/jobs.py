@@ -39,8 +39,7 @@ def ingest_raw_dumps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return refresh.refresh_warehouse(spark, source_dir, _store(spark), buckets=buckets)
+    return refresh.refresh_warehouse(spark, source_dir, _store(spark), buckets="auto")
 
 
 def clean_movies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -121,6 +121,18 @@ def build_gold_layer(store: Warehouse, buckets: int | None = None) -> None:
     ])
 
 
+def auto_buckets(store: Warehouse, target_bytes: int = 128 * 1024**2, max_buckets: int | None = None) -> int:
+    """A gold bucket count from the stored silver tables: about ``target_bytes`` per bucket.
+
+    Capped by ``max_buckets`` (default: the session's shuffle partitions), so
+    small data is not split into many tiny files and large data gets buckets
+    a task can hold.
+    """
+    total = sum(store.size_bytes("silver", name) for name in LAYERS["silver"])
+    cap = max_buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-total // target_bytes)))
+
+
 def stored_gold(store: Warehouse) -> mv.Gold:
     return mv.Gold(*[store.read("gold", name) for name in LAYERS["gold"]])
 
@@ -166,12 +178,13 @@ def refresh_warehouse(
     cfg: FilmConfig = DEFAULT,
     start: str = "bronze",
     resume: bool = False,
-    buckets: int | None = None,
+    buckets: int | str | None = None,
 ) -> DataFrame:
     """Rebuild the layers from ``start`` (or, with ``resume``, from the first unfinished one).
 
-    ``buckets`` buckets the gold tables on their join keys. Returns the row
-    count of all fourteen stored tables.
+    ``buckets`` buckets the gold tables on their join keys: a count, or
+    ``"auto"`` to size it from the stored silver tables (``auto_buckets``).
+    Returns the row count of all fourteen stored tables.
     """
     if resume:
         start = first_unfinished_layer(store) or "done"
@@ -184,5 +197,5 @@ def refresh_warehouse(
     if "silver" in todo:
         build_silver_layer(store, cfg)
     if "gold" in todo:
-        build_gold_layer(store, buckets)
+        build_gold_layer(store, auto_buckets(store) if buckets == "auto" else buckets)
     return layer_counts(store)

@@ -111,6 +111,13 @@ class Warehouse:
         loc = info.where("col_name = 'Location'").select("data_type").first()
         return loc is not None and loc[0].rstrip("/").removeprefix("file:") == self.path(layer, name).removeprefix("file:")
 
+    def size_bytes(self, layer: str, name: str) -> int:
+        """Bytes stored for a table's files."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        return int(path.getFileSystem(conf).getContentSummary(path).getLength())
+
     def is_complete(self, layer: str, name: str) -> bool:
         """True when the table's last write committed (its ``_SUCCESS`` marker exists)."""
         jvm = self.spark.sparkContext._jvm

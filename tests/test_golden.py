@@ -178,6 +178,8 @@ def test_bucketed_gold_joins_without_shuffle(spark, golden_dir):
 
     store = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh", namespace="bucketed_")
     refresh.refresh_warehouse(spark, golden_dir, store, buckets=4)
+    assert refresh.auto_buckets(store) == 1
+    assert refresh.auto_buckets(store, target_bytes=1, max_buckets=6) == 6
     gold = refresh.stored_gold(store)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
