@@ -4,7 +4,7 @@ A co-membership graph links two nodes that share a group. Materialising
 those links costs the square of the group size, so both algorithms here
 work on the membership rows directly: a node passes its value to its
 groups, a group aggregates, and passes the result back. Each iteration is a
-pair of joins and aggregations; the working table (one row per node) is
+pair of joins and aggregations; the working table is
 checkpointed to the session's shared checkpoint folder every iteration, so
 plans stay small and a lost executor recomputes at most one iteration.
 """
@@ -22,27 +22,51 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(members: DataFrame, node: str, group: str, max_iter: int = 200) -> DataFrame:
-    """``(node, component, component_size)``: component is the smallest node reachable.
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node in ``links``: the smallest node reachable from it.
 
-    Min-label propagation through the groups: each round every group takes
-    the smallest label of its nodes, and every node the smallest label of
-    its groups. It stops when no label changes, after at most the graph's
-    diameter rounds.
+    Each round moves links towards the smallest known member in two steps: a
+    node links its larger neighbours to its smallest one, then itself and its
+    smaller neighbours. Chains shorten by a constant factor per round, so long
+    ones need few rounds. It ends when a round changes nothing, which is when
+    every node is linked to its component's smallest node alone. A node linked
+    by very many others is aggregated before the shuffle and its links are
+    joined back, which adaptive execution can split.
     """
-    m = members.select(node, group).distinct()
-    m = _checkpoint(m)
-    labels = _checkpoint(m.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_iter):
-        per_group = m.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
-        new = m.join(per_group, group).groupBy(node).agg(F.min("glabel").alias("label"))
-        new = _checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    pairs = links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
+        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
+    )
+    nodes = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
+    stars = _checkpoint(pairs.where("u != v").distinct())
+    seen = None
+    while True:
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if state == seen:
             break
-    sizes = labels.groupBy("label").agg(F.count("*").cast("long").alias("component_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "component_size")
+        seen = state
+        both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u")
+        stars = _checkpoint(
+            smaller.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
+            .union(least.select("u", F.col("m").alias("v"))).distinct()
+        )
+    return nodes.join(stars, F.col("node") == F.col("u"), "left").select("node", F.coalesce("v", "node").alias("component"))
+
+
+def connected_components(members: DataFrame, node: str, group: str) -> DataFrame:
+    """``(node, component, component_size)``: component is the smallest node reachable through shared groups.
+
+    Linking each node of a group to the group's smallest one keeps the links
+    as many as the membership rows.
+    """
+    m = _checkpoint(members.select(node, group).distinct())
+    first = m.groupBy(group).agg(F.min(node).alias("b"))
+    labels = _checkpoint(linked_components(m.join(first, group).select(F.col(node).alias("a"), "b")))
+    sizes = labels.groupBy("component").agg(F.count("*").cast("long").alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(node), "component", "component_size")
 
 
 def co_membership_pagerank(
