@@ -87,32 +87,34 @@ def runs(text: bytes, length: int) -> list[np.ndarray]:
     first = np.flatnonzero(np.append(True, rarest[1:] != rarest[:-1]))
     last = np.append(first[1:], len(rarest)) - 1
     gram = rarest[first]
-    places = np.flatnonzero(np.isin(grams, gram))
-    order = np.lexsort((places, grams[places]))
-    value, places = grams[places][order], places[order]
-    # The gram's first place in the run, and whether the next one of the same value is inside too.
-    at = np.array([np.searchsorted(places[lo:hi], f) + lo for f, lo, hi in zip(
-        first, np.searchsorted(value, gram), np.searchsorted(value, gram, "right"))], np.int64)
-    after = np.minimum(at + 1, len(places) - 1)
-    again = (after > at) & (value[after] == gram) & (places[after] <= last + length - GRAM)
-    return [first, last, places[at], gram.view(np.int64), rolling.of(first, last + length).view(np.int64), again.astype(np.int64)]
-
-
-def blocks(text: bytes, length: int, first: list, last: list, place: list, gram: list) -> list[list]:
-    """The same for the blocks of open runs."""
+    place, again = np.empty(len(first), np.int64), np.empty(len(first), np.int64)
+    for i, (lo, hi) in enumerate(zip(first, last + length - GRAM + 1)):
+        found = np.flatnonzero(grams[lo:hi] == gram[i])
+        place[i], again[i] = lo + found[0], len(found) > 1
+    return [first, last, place, gram.view(np.int64), rolling.of(first, last + length).view(np.int64), again]
+
+
+def blocks(text: bytes, length: int, first: list, last: list, place: list, gram: list, again: list) -> list[list]:
+    """The same for the blocks of open runs.
+
+    All strings of a block have a core in common, which takes the gram's part:
+    if it is found nowhere else, neither is any of them. Blocks of equal
+    strings lie alike only if their runs hold the gram once; else it stays.
+    """
     out: list[list] = [[], [], [], [], [], []]
     rolling = RollingHash(text)
-    for f, l, p, g in zip(first, last, place, gram):
-        cuts = np.arange(f + (p - f) % BLOCK, l + 1, BLOCK)
-        starts = np.unique(np.append(f, cuts))
-        ends = np.append(starts[1:], l + 1) - 1
+    for f, l, p, g, more in zip(first, last, place, gram, again):
+        aligned = np.arange(f - (f - p) % BLOCK, l + 1, BLOCK)
+        starts, ends = np.maximum(aligned, f), np.minimum(aligned + BLOCK - 1, l)
+        core = np.full(len(starts), g) if more else rolling.of(aligned + BLOCK - 1, aligned + length).view(np.int64)
         span = rolling.of(starts, ends + length).view(np.int64)
-        for column, values in zip(out, (starts, ends, [p] * len(starts), [g] * len(starts), span, [1] * len(starts))):
-            column.extend(values)
-    return out
+        for column, values in zip(out, (starts, ends, np.full(len(starts), p), core, span, np.full(len(starts), more))):
+            column.append(values)
+    return [np.concatenate(c) for c in out]
 
 
 RUN = ("first", "last", "place", "gram", "span", "again")
+OPEN = ("first", "last", "place", "gram", "again")
 RUN_SCHEMA = "k long, " + ", ".join(f"{c} long" for c in RUN)
 
 
@@ -125,13 +127,16 @@ def judge(rows: DataFrame) -> DataFrame:
     texts = rows.groupBy("gram", "span").agg(
         F.count("*").alias("copies"), F.min(F.struct("k", "first")).alias("speaker"), F.max("again").alias("again")
     )
+    # Both sides of the join below use all columns of ``texts``, so its shuffle is made once.
     grams = texts.groupBy("gram").agg(
-        F.sum("copies").alias("uses"), F.max("again").alias("any_again"), F.min("copies").alias("fewest")
+        F.sum("copies").alias("uses"), F.max("again").alias("any_again"), F.min(F.struct("copies", "speaker")).alias("fewest")
     ).where("uses > 1 or any_again > 0")
-    known = texts.drop("again").join(grams, "gram")
+    known = texts.join(grams, "gram").select(
+        "gram", "span", "copies", "speaker", F.greatest("again", "any_again").alias("more"), F.col("fewest.copies").alias("fewest")
+    )
     me = F.struct("k", "first") == F.col("speaker")
-    return rows.join(known, ["gram", "span"]).select(
-        "k", *RUN, (F.col("copies") > 1).alias("repeated"),
+    return rows.drop("again").join(known, ["gram", "span"]).select(
+        "k", *RUN[:4], F.col("more").alias("again"), (F.col("copies") > 1).alias("repeated"),
         ((F.col("copies") == 1) | (me & (F.col("fewest") == 1))).alias("open"),
     ).where("repeated or open")
 
@@ -208,14 +213,14 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
     dealt = docs.select(F.col(key).alias("k"), F.col(text).alias("text")).repartition(places, "k")
 
     def opened(rows: DataFrame) -> DataFrame:
-        lists = rows.where("open").groupBy("k").agg(F.collect_list(F.struct(*RUN[:4])).alias("r"))
-        return dealt.join(lists, "k").select("k", "text", *[F.col(f"r.{c}").alias(c) for c in RUN[:4]])
+        lists = rows.where("open").groupBy("k").agg(F.collect_list(F.struct(*OPEN)).alias("r"))
+        return dealt.join(lists, "k").select("k", "text", *[F.col(f"r.{c}").alias(c) for c in OPEN])
 
     def cut(keys: list, texts: list[bytes], *columns: list) -> dict:
         found = [blocks(t, length, *c) for t, *c in zip(texts, *columns)]
-        return {"k": [k for k, f in zip(keys, found) for _ in f[0]], **{c: [x for f in found for x in f[i]] for i, c in enumerate(RUN)}}
+        return {"k": [k for k, f in zip(keys, found) for _ in f[0]], **{c: np.concatenate([f[i] for f in found]) for i, c in enumerate(RUN)}}
 
-    second = judge(map_texts(opened(first), cut, RUN_SCHEMA, "k", "text", RUN[:4])).checkpoint()
+    second = judge(map_texts(opened(first), cut, RUN_SCHEMA, "k", "text", OPEN)).checkpoint()
 
     def suffix(keys: list, texts: list[bytes], first: list, last: list) -> dict:
         out: dict[str, list] = {"one": [], "two": [], "k": [], "start": []}
