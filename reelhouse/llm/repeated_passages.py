@@ -33,6 +33,8 @@ from reelhouse.llm.text import map_texts, mix64
 from reelhouse.sources.warehouse import ensure_checkpoint_dir
 
 GRAM = 32
+# Slots of the sieve for ids: 8 MB at most.
+SLOTS = 1 << 20
 # Starts in a block of an open run.
 BLOCK = 32
 BASE = 0x9E3779B97F4A7C15
@@ -124,6 +126,7 @@ def judge(rows: DataFrame) -> DataFrame:
     A repeated run takes part further on, through one of its copies, where
     others with its gram are open.
     """
+    rows = rows.where("gram is not null and span is not null")
     texts = rows.groupBy("gram", "span").agg(
         F.count("*").alias("copies"), F.min(F.struct("k", "first")).alias("speaker"), F.max("again").alias("again")
     )
@@ -189,6 +192,17 @@ def repeated_starts(suffixes: DataFrame) -> DataFrame:
     return found.select("k", F.explode("starts").alias("first")).select("k", "first", F.col("first").alias("last")).union(across)
 
 
+def sieve(texts: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    """Texts that may be among ``wanted`` (``left_semi``) or surely are not (``left_anti``), told without a shuffle.
+
+    Ids fall into a fixed number of slots, and only the list of used slots is
+    sent to the tasks. With more wanted ids than slots, more texts get through.
+    """
+    slot = F.pmod(F.xxhash64("k"), F.lit(SLOTS))
+    used = wanted.select(slot.alias("slot")).distinct()
+    return texts.join(F.broadcast(used), slot == F.col("slot"), how)
+
+
 def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_bytes, n_removed, n_spans, kept, kept_text)``: the bytes that are left of every document.
 
@@ -201,7 +215,7 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
     what any of them repeats.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    places = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("text"))
 
     def split(keys: list, texts: list[bytes]) -> dict:
         found = [runs(t, length) for t in texts]
@@ -209,12 +223,9 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
 
     first = judge(map_texts(docs, split, RUN_SCHEMA, key, text)).checkpoint()
 
-    # Texts are dealt out by id once; the steps below read the same shuffle.
-    dealt = docs.select(F.col(key).alias("k"), F.col(text).alias("text")).repartition(places, "k")
-
     def opened(rows: DataFrame) -> DataFrame:
         lists = rows.where("open").groupBy("k").agg(F.collect_list(F.struct(*OPEN)).alias("r"))
-        return dealt.join(lists, "k").select("k", "text", *[F.col(f"r.{c}").alias(c) for c in OPEN])
+        return sieve(texts, lists, "left_semi").join(lists, "k").select("k", "text", *[F.col(f"r.{c}").alias(c) for c in OPEN])
 
     def cut(keys: list, texts: list[bytes], *columns: list) -> dict:
         found = [blocks(t, length, *c) for t, *c in zip(texts, *columns)]
@@ -252,4 +263,8 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
         return {**out, "kept_text": [t.decode(errors="ignore") for t in out["kept"]]}
 
     schema = "k long, n_bytes long, n_removed long, n_spans long, kept binary, kept_text string"
-    return map_texts(dealt.join(covered, "k", "left"), remove, schema, "k", "text", ["first", "last"]).withColumnRenamed("k", key)
+    covered = covered.checkpoint()
+    touched = sieve(texts, covered, "left_semi").join(covered, "k", "left")
+    none = F.array().cast("array<bigint>")
+    whole = sieve(texts, covered, "left_anti").select("k", "text", none.alias("first"), none.alias("last"))
+    return map_texts(touched.union(whole), remove, schema, "k", "text", ["first", "last"]).withColumnRenamed("k", key)
