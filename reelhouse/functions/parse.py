@@ -37,11 +37,11 @@ def parse_int32(c: Column | str) -> Column:
     """Text to a 32-bit integer: optional spaces and sign, then digits.
 
     Anything else (``90.5``, ``1e3``, ``abc``) and values beyond 32 bits give
-    NULL. Parsing goes through a 64-bit cast of at most 19 digits so an
-    overflow of the 32-bit range is detected instead of wrapping.
+    NULL; leading zeros do not matter. Parsing goes through a 64-bit cast, so
+    an overflow of the 32-bit range is detected instead of wrapping.
     """
     digits = F.regexp_extract(_col(c), INT_PATTERN, 1)
-    wide = F.when(F.length(digits).between(1, 20), digits.try_cast("bigint"))
+    wide = digits.try_cast("bigint")
     return F.when(wide.between(INT32_MIN, INT32_MAX), wide.cast("int"))
 
 

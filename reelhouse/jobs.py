@@ -10,6 +10,8 @@ and filter the question does not need.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import audit, catalogue, explore, feed, questions
@@ -27,55 +29,57 @@ def _silver(spark: SparkSession, source_dir: str) -> mv.Silver:
     return mv.build_silver(mv.load_raw(spark, source_dir))
 
 
-def _store(spark: SparkSession) -> Warehouse:
-    return Warehouse.in_scratch(spark)
+def _store(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse of one source folder; other sources have tables of their own."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return Warehouse.in_scratch(spark, f"warehouse-{source}", f"source_{source}_")
 
 
 # ---- layer builds: each replaces its table and returns it as stored ----------------
 
 
 def ingest_raw_dumps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.ingest(spark, source_dir, _store(spark))
+    return refresh.ingest(spark, source_dir, _store(spark, source_dir))
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.refresh_warehouse(spark, source_dir, _store(spark), buckets="auto")
+    return refresh.refresh_warehouse(spark, source_dir, _store(spark, source_dir), buckets="auto")
 
 
 def clean_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).write(_silver(spark, source_dir).movies, "silver", "movies")
+    return _store(spark, source_dir).write(_silver(spark, source_dir).movies, "silver", "movies")
 
 
 def clean_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).write(_silver(spark, source_dir).ratings, "silver", "ratings")
+    return _store(spark, source_dir).write(_silver(spark, source_dir).ratings, "silver", "ratings")
 
 
 def build_genre_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).write(_silver(spark, source_dir).movie_genre_bridge, "silver", "movie_genre_bridge")
+    return _store(spark, source_dir).write(_silver(spark, source_dir).movie_genre_bridge, "silver", "movie_genre_bridge")
 
 
 def build_director_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).write(_silver(spark, source_dir).movie_director_bridge, "silver", "movie_director_bridge")
+    return _store(spark, source_dir).write(_silver(spark, source_dir).movie_director_bridge, "silver", "movie_director_bridge")
 
 
 def clean_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).write(_silver(spark, source_dir).names, "silver", "names")
+    return _store(spark, source_dir).write(_silver(spark, source_dir).names, "silver", "names")
 
 
 def build_dim_movie(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).write(_gold(spark, source_dir).dim_movie, "gold", "dim_movie")
+    return _store(spark, source_dir).write(_gold(spark, source_dir).dim_movie, "gold", "dim_movie")
 
 
 def build_dim_director(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).write(_gold(spark, source_dir).dim_director, "gold", "dim_director")
+    return _store(spark, source_dir).write(_gold(spark, source_dir).dim_director, "gold", "dim_director")
 
 
 def build_fact_movie_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).write(_gold(spark, source_dir).fact_movie_ratings, "gold", "fact_movie_ratings")
+    return _store(spark, source_dir).write(_gold(spark, source_dir).fact_movie_ratings, "gold", "fact_movie_ratings")
 
 
 def publish_gold_bridges(spark: SparkSession, source_dir: str) -> DataFrame:
-    store, gold = _store(spark), _gold(spark, source_dir)
+    store, gold = _store(spark, source_dir), _gold(spark, source_dir)
     genre = store.write(gold.bridge_movie_genre, "gold", "bridge_movie_genre")
     director = store.write(gold.bridge_movie_director, "gold", "bridge_movie_director")
     return mv.published_bridges(gold._replace(bridge_movie_genre=genre, bridge_movie_director=director))
@@ -83,18 +87,18 @@ def publish_gold_bridges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_rejected_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     rejected = catalogue.rejected_titles(read_raw(spark, source_dir, "title_basics"))
-    return _store(spark).write(rejected, "quarantine", "rejected_titles")
+    return _store(spark, source_dir).write(rejected, "quarantine", "rejected_titles")
 
 
 def quarantine_rejected_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     rejected = catalogue.rejected_ratings(read_raw(spark, source_dir, "title_ratings"))
-    return _store(spark).write(rejected, "quarantine", "rejected_ratings")
+    return _store(spark, source_dir).write(rejected, "quarantine", "rejected_ratings")
 
 
 def known_for_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = mv.load_raw(spark, source_dir)
     bridge = catalogue.known_for_bridge(raw.name_basics, mv.clean_movies(raw.title_basics))
-    return _store(spark).write(bridge, "silver", "known_for_bridge")
+    return _store(spark, source_dir).write(bridge, "silver", "known_for_bridge")
 
 
 # ---- audits --------------------------------------------------------------------------
@@ -105,7 +109,10 @@ def raw_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_invariant_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.gold_invariant_checks(_gold(spark, source_dir))
+    """Checks the stored gold tables; without a complete set, those that the raw tables would give."""
+    store = _store(spark, source_dir)
+    stored = all(store.is_complete("gold", name) for name in refresh.LAYERS["gold"])
+    return audit.gold_invariant_checks(refresh.stored_gold(store) if stored else _gold(spark, source_dir))
 
 
 def missing_value_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,7 +344,7 @@ def stream_rating_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     current = feed.ratings_as_current(mv.clean_ratings(read_raw(spark, source_dir, "title_ratings")))
-    merged = _store(spark).write(feed.merge_latest(current, _feed(spark, source_dir)), "silver", "ratings_current")
+    merged = _store(spark, source_dir).write(feed.merge_latest(current, _feed(spark, source_dir)), "silver", "ratings_current")
     return merged.drop("last_update_id")
 
 

@@ -67,7 +67,8 @@ def stddev_half_up(s: Column, q: Column, n: Column, scale: int, digits: int = 2)
     ).cast(DEC)
 
     def fits(mm: Column) -> Column:  # is round_half_up(y) >= mm ?
-        return (mm <= F.lit(0)) | ((F.lit(2) * mm - F.lit(1)).cast(DEC) ** 2 * m <= k4 * d)
+        odd = (F.lit(2) * mm - F.lit(1)).cast(DEC)
+        return (mm <= F.lit(0)) | (odd * odd * m <= k4 * d)
 
     fixed = F.when(~fits(est), est - F.lit(1)).when(fits(est + F.lit(1)), est + F.lit(1)).otherwise(est)
     return F.when(n >= 2, fixed.cast("double") / F.lit(10**digits))

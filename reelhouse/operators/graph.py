@@ -115,7 +115,7 @@ def co_membership_pagerank(
             ).first()["d"]
             scores = new
             if delta is not None and delta < tol:
-                break
+                return scores.select(node, "score")
         else:
             scores = new
-    return scores.select(node, "score")
+    raise RuntimeError(f"scores still changed after {max_iter} rounds")

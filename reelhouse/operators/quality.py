@@ -103,10 +103,9 @@ def iqr_outliers(df: DataFrame, col: str, k: float = 1.5, relative_error: float
     )
     counts = values.groupBy("v").agg(F.count("*").alias("_c")).withColumn("_k", F.lit(1))
     outside = (F.col("v") < F.col("lower_fence")) | (F.col("v") > F.col("upper_fence"))
-    n_out = counts.join(F.broadcast(fences.select("_k", "lower_fence", "upper_fence")), "_k").agg(
+    # The fences travel with the values, so the returned ones are those that were applied.
+    return counts.join(F.broadcast(fences), "_k").agg(
+        F.coalesce(F.max("n_values"), F.lit(0)).cast("long").alias("n_values"),
+        *[F.max(c).alias(c) for c in ("q1", "q3", "lower_fence", "upper_fence")],
         F.coalesce(F.sum(F.when(outside, F.col("_c"))), F.lit(0)).cast("long").alias("n_outliers"),
-        F.lit(1).alias("_k"),
-    )
-    return fences.join(n_out, "_k").select(
-        F.col("n_values").cast("long"), "q1", "q3", "lower_fence", "upper_fence", "n_outliers"
     )

@@ -124,13 +124,12 @@ def build_gold_layer(store: Warehouse, buckets: int | None = None) -> None:
 def auto_buckets(store: Warehouse, target_bytes: int = 128 * 1024**2, max_buckets: int | None = None) -> int:
     """A gold bucket count from the stored silver tables: about ``target_bytes`` per bucket.
 
-    Capped by ``max_buckets`` (default: the session's shuffle partitions), so
-    small data is not split into many tiny files and large data gets buckets
-    a task can hold.
+    The count follows the data alone, so a bucket stays one that a task can
+    hold; ``max_buckets`` limits it where a caller wants fewer files.
     """
     total = sum(store.size_bytes("silver", name) for name in LAYERS["silver"])
-    cap = max_buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-total // target_bytes)))
+    wanted = max(1, -(-total // target_bytes))
+    return min(wanted, max_buckets) if max_buckets else wanted
 
 
 def stored_gold(store: Warehouse) -> mv.Gold:
@@ -149,7 +148,7 @@ def layer_counts(store: Warehouse, layers: tuple[str, ...] = tuple(LAYERS)) -> D
 
 
 def first_unfinished_layer(store: Warehouse) -> str | None:
-    """The first layer with a table whose last write did not commit; None when all did."""
+    """The first layer with a table that was not written since the layer's last rebuild began; None if there is none."""
     for layer, names in LAYERS.items():
         if not all(store.is_complete(layer, name) for name in names):
             return layer
@@ -192,6 +191,8 @@ def refresh_warehouse(
     todo = order[order.index(start):] if start in order else []
     for layer in order:
         store.ensure_layer(layer)
+        if layer in todo and not resume:
+            store.begin(layer)
     if "bronze" in todo:
         land_bronze(spark, source_dir, store)
     if "silver" in todo:

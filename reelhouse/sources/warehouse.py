@@ -118,12 +118,24 @@ class Warehouse:
         path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
         return int(path.getFileSystem(conf).getContentSummary(path).getLength())
 
+    def _marker(self, path: str):
+        """A file system and a path in it."""
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), marker
+
+    def begin(self, layer: str) -> None:
+        """Note that a rebuild of the layer begins; tables written before no longer count as complete."""
+        fs, marker = self._marker(f"{self.root}/{layer}/_STARTED")
+        fs.create(marker, True).close()
+
     def is_complete(self, layer: str, name: str) -> bool:
-        """True when the table's last write committed (its ``_SUCCESS`` marker exists)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/_SUCCESS")
-        return bool(marker.getFileSystem(conf).exists(marker))
+        """True when the table's last write committed, and did so since the layer's last rebuild began."""
+        fs, done = self._marker(f"{self.path(layer, name)}/_SUCCESS")
+        _, started = self._marker(f"{self.root}/{layer}/_STARTED")
+        if not fs.exists(done):
+            return False
+        time = lambda p: fs.getFileStatus(p).getModificationTime()
+        return not fs.exists(started) or time(done) >= time(started)
 
 
 def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name", **labels: str) -> DataFrame:
