@@ -258,6 +258,10 @@ def director_career_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.director_career_span(_gold(spark, source_dir))
 
 
+def director_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.director_rating_trend(_gold(spark, source_dir))
+
+
 def rating_percentile_in_decade(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.rating_percentile_in_decade(_gold(spark, source_dir))
 
@@ -348,6 +352,12 @@ def upsert_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return merged.drop("last_update_id")
 
 
+def feed_rating_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    ratings = mv.clean_ratings(read_raw(spark, source_dir, "title_ratings"))
+    latest = feed.latest_valid(read_raw(spark, source_dir, "rating_updates"))
+    return feed.rating_drift(read_raw(spark, source_dir, "title_basics"), ratings, latest)
+
+
 def ratings_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     ratings = mv.clean_ratings(read_raw(spark, source_dir, "title_ratings"))
     return feed.snapshot_diff(ratings, stream_rating_state(spark, source_dir))

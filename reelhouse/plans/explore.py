@@ -6,7 +6,7 @@ the five questions. Means are exact and rounded half up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.config import DEFAULT, FilmConfig
@@ -122,6 +122,42 @@ def director_career_span(gold: Gold) -> DataFrame:
     )
 
 
+def director_rating_trend(gold: Gold, min_votes: int = DEFAULT.min_votes, scale: int = DEFAULT.rating_scale) -> DataFrame:
+    """Per director with two or more dated, well-voted films: mean rating of the earlier and later half, and the change.
+
+    Films are counted per year first. Only those of the year in which a
+    director's halves meet are ordered singly, so a director of very many films
+    is not sorted in one task.
+    """
+    films = relevant_ratings(gold.fact_movie_ratings, min_votes).select("tconst", "average_rating").join(
+        gold.dim_movie.where(F.col("start_year").isNotNull()).select("tconst", "start_year"), "tconst"
+    )
+    rows = gold.bridge_movie_director.join(films, "tconst")
+    person, so_far = Window.partitionBy("nconst"), Window.partitionBy("nconst").orderBy("start_year")
+    years = (
+        rows.groupBy("nconst", "start_year").agg(F.count("*").alias("_in_year"))
+        .withColumn("_half", F.floor(F.sum("_in_year").over(person) / 2))
+        .withColumn("_first", F.col("_half") - F.sum("_in_year").over(so_far) + F.col("_in_year"))
+    )
+    placed = rows.join(years, ["nconst", "start_year"])
+    parted = F.col("_first").between(F.lit(1), F.col("_in_year") - 1)
+    place = F.row_number().over(Window.partitionBy("nconst", "start_year").orderBy("tconst"))
+    halves = placed.where(~parted).withColumn("_early", F.col("_first") > 0).unionByName(
+        placed.where(parted).withColumn("_early", place <= F.col("_first"))
+    )
+    means = halves.withColumns({
+        "_a": F.when(F.col("_early"), F.col("average_rating")), "_b": F.when(~F.col("_early"), F.col("average_rating"))
+    }).groupBy("nconst").agg(
+        F.count("*").cast("long").alias("n_movies"), *exact_sum_aggs("_a", scale, "_a"), *exact_sum_aggs("_b", scale, "_b")
+    ).where(F.col("n_movies") >= 2).withColumns({
+        "first_avg": mean_half_up(F.col("_as"), F.col("_an"), scale), "second_avg": mean_half_up(F.col("_bs"), F.col("_bn"), scale)
+    })
+    return means.join(gold.dim_director, "nconst", "left").select(
+        "nconst", "primary_name", "n_movies", "first_avg", "second_avg",
+        F.round(F.col("second_avg") - F.col("first_avg"), 2).alias("change"),
+    )
+
+
 def rating_percentile_in_decade(gold: Gold, min_votes: int = DEFAULT.min_votes) -> DataFrame:
     """Percent rank of each well-voted film's rating among its decade's films.
 

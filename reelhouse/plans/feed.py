@@ -111,6 +111,20 @@ def snapshot_diff(ratings: DataFrame, state: DataFrame) -> DataFrame:
     return j.select("tconst", status.alias("status"), "dump_rating", "dump_votes", "feed_rating", "feed_votes")
 
 
+def rating_drift(title_basics: DataFrame, ratings: DataFrame, state: DataFrame) -> DataFrame:
+    """Per raw title type: titles rated in the dump and in the feed, and how far their ratings moved."""
+    types = title_basics.select("titleType", "tconst").distinct()
+    moves = ratings.select("tconst", F.col("average_rating").alias("_dump")).join(
+        state.select("tconst", F.col("average_rating").alias("_feed")), "tconst"
+    ).select("tconst", (F.col("_feed") - F.col("_dump")).alias("_move"))
+    return types.join(moves, "tconst").groupBy("titleType").agg(
+        F.count("*").cast("long").alias("n_titles"),
+        F.count(F.when(F.col("_move") != 0, 1)).cast("long").alias("n_moved"),
+        F.round(F.avg("_move"), 9).alias("mean_change"),
+        F.round(F.avg(F.abs("_move")), 9).alias("mean_abs_change"),
+    )
+
+
 def _hour_window(ts: str) -> tuple[Column, Column]:
     start_us = F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS)
     return F.timestamp_micros(start_us), F.timestamp_micros(start_us + F.lit(HOUR_MICROS))
