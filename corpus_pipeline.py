@@ -31,11 +31,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand elsewhere too; a character cut in two goes as a whole."""
-    left = repeated_passages.without_repeats(docs)
-    text = F.regexp_replace(F.decode("kept", F.lit("UTF-8")), "�", "") if False else F.try_validate_utf8("kept")
-    return docs.drop("text", "n_chars").join(left.select("doc_id", text.alias("text")), "doc_id").withColumn(
-        "n_chars", F.length("text").cast("long")
-    ).select(docs.columns)
+    left = repeated_passages.without_repeats(docs).select("doc_id", F.col("kept_text").alias("text"))
+    rest = docs.drop("text", "n_chars").join(left, "doc_id")
+    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
