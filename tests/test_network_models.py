@@ -180,5 +180,22 @@ def test_cosine_index_with_several_cells(spark):
     raw[:20] = raw[0]  # a block of identical profiles
     vecs = {f"d{i:03d}": r / np.linalg.norm(r) for i, r in enumerate(raw)}
     df = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in vecs.items()], "nconst string, vec array<double>")
-    out = cosine_top_k(df, "nconst", k=5, cell_size=10, probes=4).collect()
+    out = cosine_top_k(df, "nconst", k=5, cell_size=10).collect()
     _check_neighbours(out, vecs)
+
+
+def test_neighbours_are_exact_for_uneven_groups(spark):
+    from reelhouse.operators.neighbours import cosine_top_k
+
+    rng = np.random.default_rng(8)
+    # One crowded group and many small ones far from it, some smaller than k.
+    groups = [700] + [int(n) for n in rng.integers(1, 9, 60)]
+    raw = np.vstack([np.abs(rng.normal(size=12)) ** 3 + rng.random((n, 12)) * 0.2 for n in groups])
+    unit = raw / np.linalg.norm(raw, axis=1, keepdims=True)
+    df = spark.createDataFrame([(f"d{i:04d}", [float(x) for x in v]) for i, v in enumerate(unit)], "nconst string, vec array<double>")
+    got = cosine_top_k(df, "nconst", k=5, cell_size=40).toPandas().sort_values(["nconst", "rank"])
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -1)
+    want = -np.sort(-scores, axis=1)[:, :5]
+    assert len(got) == want.size
+    assert np.allclose(got["similarity"].to_numpy().reshape(-1, 5), want, atol=1e-12)
