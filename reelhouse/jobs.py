@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.plans import audit, catalogue, explore, feed, questions
 from reelhouse.plans import movies as mv
@@ -46,6 +47,16 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_warehouse(spark, source_dir, _store(spark, source_dir), buckets="auto")
 
 
+def refresh_from_tsv_dumps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh from the four gzip dumps in ``source_dir``: source file and row count of each stored table."""
+    counts = refresh.refresh_warehouse(
+        spark, source_dir, _store(spark, source_dir), buckets="auto", manifest=refresh.DUMPS
+    )
+    files = F.create_map(*[F.lit(x) for pair in refresh.DUMPS.items() for x in pair])
+    source = F.when(F.col("layer") == "bronze", files[F.col("table_name")])
+    return counts.select("layer", "table_name", source.alias("source_file"), "n_rows")
+
+
 def clean_movies(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, source_dir).write(_silver(spark, source_dir).movies, "silver", "movies")
 
@@ -101,6 +112,15 @@ def known_for_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, source_dir).write(bridge, "silver", "known_for_bridge")
 
 
+def build_film_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _store(spark, source_dir).write(explore.film_catalogue(_gold(spark, source_dir)), "gold", "film_catalogue")
+
+
+def build_rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = feed.rating_history(read_raw(spark, source_dir, "rating_updates"))
+    return _store(spark, source_dir).write(history, "silver", "rating_history")
+
+
 # ---- audits --------------------------------------------------------------------------
 
 
@@ -115,6 +135,18 @@ def gold_invariant_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.gold_invariant_checks(refresh.stored_gold(store) if stored else _gold(spark, source_dir))
 
 
+def answer_from_stored_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All rating questions from the gold tables as stored; where none are stored yet, a refresh comes first."""
+    store = _store(spark, source_dir)
+    if refresh.first_unfinished_layer(store):
+        refresh.refresh_warehouse(spark, source_dir, store, buckets="auto")
+    return questions.answer_in_one_table(refresh.stored_gold(store))
+
+
+def decade_rating_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.decade_rating_decomposition(_gold(spark, source_dir))
+
+
 def missing_value_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.missing_value_rates(read_raw(spark, source_dir, "title_basics"))
 

@@ -7,7 +7,9 @@ title type. The audits only report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.config import DEFAULT, FilmConfig
@@ -135,3 +137,33 @@ def gold_invariant_checks(gold: Gold, cfg: FilmConfig = DEFAULT) -> DataFrame:
         F.lit("duplicate_movie_keys").alias("check_name"), F.col("n_duplicate_keys").alias("n_violations")
     )
     return years.unionByName(ratings).unionByName(keys)
+
+
+def locate_damaged_rows(gold: Gold, cfg: FilmConfig = DEFAULT) -> DataFrame:
+    """``(check_name, table_name, tconst, n_rows)`` for every film whose rows break a key, a range or a reference.
+
+    ``n_rows`` counts the table's rows of that film. Sound tables give no rows.
+    """
+    years, rating = F.col("start_year"), F.col("average_rating")
+    bad_year = years.isNotNull() & ~years.between(cfg.first_year, cfg.last_year)
+    bad_rating = ~rating.between(cfg.rating_min, cfg.rating_max)
+
+    def per_film(rows: DataFrame, bad: Column = F.lit(False)) -> DataFrame:
+        return rows.groupBy("tconst").agg(F.count("*").alias("n_rows"), F.count_if(bad).alias("bad"))
+
+    def failed(rows: DataFrame, check: str, table: str) -> DataFrame:
+        return rows.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "tconst", "n_rows")
+
+    films = per_film(gold.dim_movie, bad_year)
+    using = {
+        "fact_movie_ratings": per_film(gold.fact_movie_ratings, bad_rating),
+        "bridge_movie_genre": per_film(gold.bridge_movie_genre),
+        "bridge_movie_director": per_film(gold.bridge_movie_director),
+    }
+    found = [
+        failed(films.where("n_rows > 1"), "duplicate_key", "dim_movie"),
+        failed(films.where("bad > 0"), "year_out_of_range", "dim_movie"),
+        failed(using["fact_movie_ratings"].where("bad > 0"), "rating_out_of_range", "fact_movie_ratings"),
+        *[failed(rows.join(films, "tconst", "left_anti"), "unknown_film", name) for name, rows in using.items()],
+    ]
+    return reduce(DataFrame.unionByName, found)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.config import DEFAULT, FilmConfig
+from reelhouse.functions.scalar import bucket_order
 from reelhouse.operators.aggregate import (
     exact_quantiles,
     exact_sum_aggs,
@@ -353,3 +354,52 @@ def decade_vote_quartiles(gold: Gold, ranges: int = 64) -> DataFrame:
         F.col("q1").cast("int").alias("q1_votes"), F.col("median").cast("int").alias("median_votes"),
         F.col("q3").cast("int").alias("q3_votes"),
     )
+
+
+def film_catalogue(gold: Gold) -> DataFrame:
+    """One row per film with its genres, directors and rating; lists are sorted, and empty where a film has none."""
+    genres = gold.bridge_movie_genre.groupBy("tconst").agg(F.sort_array(F.collect_list("genre")).alias("genres"))
+    people = gold.bridge_movie_director.join(gold.dim_director, "nconst", "left")
+    directors = people.groupBy("tconst").agg(F.sort_array(F.collect_list(F.struct("nconst", "primary_name"))).alias("directors"))
+    films = gold.dim_movie.join(genres, "tconst", "left").join(directors, "tconst", "left")
+    return films.join(gold.fact_movie_ratings, "tconst", "left").select(
+        "tconst", "primary_title", "start_year", "decade", "runtime_minutes",
+        F.coalesce("genres", F.array().cast("array<string>")).alias("genres"),
+        F.coalesce("directors", F.array().cast("array<struct<nconst:string,primary_name:string>>")).alias("directors"),
+        "average_rating", "num_votes",
+    )
+
+
+def decade_rating_decomposition(gold: Gold, cfg: FilmConfig = DEFAULT) -> DataFrame:
+    """What moved each decade's mean rating: ``(decade, previous_decade, change, mix_effect, within_effect)``.
+
+    ``mix_effect`` comes from other shares of the vote bands, ``within_effect``
+    from other ratings inside them. A band that only one of the two decades
+    has counts with the same mean in both.
+    """
+    films = rated_films(gold, None).where(F.col("decade").isNotNull())
+    band = F.coalesce(bucket_order("num_votes", cfg.vote_edges), F.lit(-1))
+    rating = F.col("average_rating")
+    bands = range(len(cfg.vote_edges) + 1)
+    tenths = F.round(rating * 10**cfg.rating_scale).cast("long")
+    sums = films.select("decade", band.alias("band"), tenths.alias("r")).where("band >= 0").groupBy("decade").agg(
+        F.count("*").alias("n"), F.avg("r").alias("m"),
+        *[F.count_if(F.col("band") == b).alias(f"n{b}") for b in bands],
+        *[F.avg(F.when(F.col("band") == b, F.col("r"))).alias(f"m{b}") for b in bands],
+    )
+    # One row per decade is left, so a single ordered window is small.
+    before = F.lag(F.struct(*sums.columns)).over(Window.orderBy("decade"))
+    pairs = sums.withColumn("p", before).where("p is not null")
+    mix, within = F.lit(0.0), F.lit(0.0)
+    for b in bands:
+        share, old_share = F.col(f"n{b}") / F.col("n"), F.col(f"p.n{b}") / F.col("p.n")
+        mean = F.coalesce(f"m{b}", f"p.m{b}", F.lit(0.0))
+        old_mean = F.coalesce(f"p.m{b}", f"m{b}", F.lit(0.0))
+        mix += (share - old_share) * (mean + old_mean) / 2
+        within += (mean - old_mean) * (share + old_share) / 2
+    unit = 10**cfg.rating_scale
+    return pairs.select(
+        "decade", F.col("p.decade").alias("previous_decade"),
+        F.round((F.col("m") - F.col("p.m")) / unit, 9).alias("change"),
+        F.round(mix / unit, 9).alias("mix_effect"), F.round(within / unit, 9).alias("within_effect"),
+    )

@@ -235,3 +235,37 @@ def approx_titles_updated_per_day(updates: DataFrame, rsd: float = 0.01) -> Data
         F.count("*").cast("long").alias("n_updates"),
         F.approx_count_distinct("tconst", rsd).cast("long").alias("n_titles_approx"),
     )
+
+
+def rating_history(updates: DataFrame, cfg: FilmConfig = DEFAULT) -> DataFrame:
+    """``(tconst, valid_from, valid_to, average_rating, n_updates)``: which rating a title had from when to when.
+
+    A period is a longest run of valid updates with one rating; of several at
+    the same moment only the one with the greatest id counts. The last period
+    is open. A busy title is ordered in hour-sized pieces (``with_previous``).
+    """
+    rows = (
+        valid_updates(updates, cfg).groupBy("tconst", "published_at")
+        .agg(F.max(F.struct("update_id", "averageRating")).alias("_l"))
+        .select("tconst", "published_at", F.col("_l.averageRating").alias("rating"), F.unix_micros("published_at").alias("at"))
+    )
+    hour = F.floor(F.col("at") / F.lit(HOUR_MICROS))
+    seq = with_previous(rows, "tconst", ["at"], ["rating"], hour).withColumn("hour", hour)
+    hours = seq.groupBy("tconst", "hour").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("tconst").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumns({
+        "before": F.coalesce(F.sum("n").over(earlier), F.lit(0)), "total": F.sum("n").over(Window.partitionBy("tconst")),
+    })
+    place = F.row_number().over(Window.partitionBy("tconst", "hour").orderBy("at"))
+    starts = (
+        seq.withColumn("place", place).where(~F.col("rating").eqNullSafe(F.col("prev_rating")))
+        .join(hours, ["tconst", "hour"])
+        .select("tconst", "published_at", "rating", (-F.col("at")).alias("back"), (F.col("before") + F.col("place")).alias("place"), "total")
+    )
+    # Read backwards, a period's predecessor is the one that ends it.
+    ended = with_previous(starts, "tconst", ["back"], ["published_at", "place"], F.floor(F.col("back") / F.lit(HOUR_MICROS)))
+    return ended.select(
+        "tconst", F.col("published_at").alias("valid_from"), F.col("prev_published_at").alias("valid_to"),
+        F.col("rating").alias("average_rating"),
+        (F.coalesce("prev_place", F.col("total") + 1) - F.col("place")).cast("long").alias("n_updates"),
+    )

@@ -8,6 +8,7 @@ exactly (see ``reelhouse.operators.aggregate``).
 
 from __future__ import annotations
 
+from functools import reduce
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -199,3 +200,33 @@ def answer_rating_questions(gold: Gold, cfg: FilmConfig = DEFAULT) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def answer_in_one_table(gold: Gold, cfg: FilmConfig = DEFAULT) -> DataFrame:
+    """The rows of all eight rating queries in one shape: ``(question, query, item, value, spread, n)``.
+
+    ``value`` is a mean or a correlation, ``spread`` a deviation where the
+    query has one, ``n`` the films, directors or pairs behind it.
+    """
+    stats = director_stats(gold, cfg.min_votes, cfg.rating_scale)
+    parts = [
+        (1, "rating_by_genre", rating_by_genre(gold, cfg.min_votes, cfg.min_group_size, cfg.rating_scale), "genre", "avg_rating", None, "n_movies"),
+        (2, "runtime_rating_correlation", runtime_correlation(gold, cfg.min_votes), None, "correlation", None, "n_pairs"),
+        (2, "rating_by_runtime_band", rating_by_runtime(gold, cfg.min_votes, cfg=cfg), "runtime_bucket", "avg_rating", None, "n_movies"),
+        (3, "director_cohorts", director_cohorts(stats, cfg.min_films), "cohort", "mean_of_means", "mean_stddev", "n_directors"),
+        (3, "top_directors", top_directors(stats, cfg.min_films, cfg.top_k), "nconst", "avg_rating", "stddev_rating", "n_movies"),
+        (4, "rating_by_decade", rating_by_decade(gold, cfg.min_votes, cfg.rating_scale), "decade", "avg_rating", None, "n_movies"),
+        (5, "popularity_correlation", popularity_correlation(gold), None, "correlation", None, "n_pairs"),
+        (5, "rating_by_popularity_band", rating_by_popularity(gold, cfg), "votes_bucket", "avg_rating", None, "n_movies"),
+    ]
+    answers = [
+        rows.select(
+            F.lit(question).alias("question"), F.lit(query).alias("query"),
+            (F.col(item).cast("string") if item else F.lit("all")).alias("item"),
+            F.col(value).cast("double").alias("value"),
+            (F.col(spread) if spread else F.lit(None)).cast("double").alias("spread"),
+            F.col(n).cast("long").alias("n"),
+        )
+        for question, query, rows, item, value, spread, n in parts
+    ]
+    return reduce(DataFrame.unionByName, answers)

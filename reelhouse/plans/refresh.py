@@ -87,6 +87,15 @@ def build_silver_layer(store: Warehouse, cfg: FilmConfig = DEFAULT) -> None:
     ])
 
 
+# File names under which the catalogue's tables are delivered.
+DUMPS = {
+    "title_basics": "title.basics.tsv.gz",
+    "title_ratings": "title.ratings.tsv.gz",
+    "title_crew": "title.crew.tsv.gz",
+    "name_basics": "name.basics.tsv.gz",
+}
+
+
 # Join key of each gold table, used for bucketing.
 GOLD_KEYS = {
     "dim_movie": "tconst",
@@ -178,11 +187,13 @@ def refresh_warehouse(
     start: str = "bronze",
     resume: bool = False,
     buckets: int | str | None = None,
+    manifest: dict[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild the layers from ``start`` (or, with ``resume``, from the first unfinished one).
 
     ``buckets`` buckets the gold tables on their join keys: a count, or
     ``"auto"`` to size it from the stored silver tables (``auto_buckets``).
+    ``manifest`` names delimited source files, as for ``land_bronze``.
     Returns the row count of all fourteen stored tables.
     """
     if resume:
@@ -194,7 +205,7 @@ def refresh_warehouse(
         if layer in todo and not resume:
             store.begin(layer)
     if "bronze" in todo:
-        land_bronze(spark, source_dir, store)
+        land_bronze(spark, source_dir, store, manifest=manifest)
     if "silver" in todo:
         build_silver_layer(store, cfg)
     if "gold" in todo:
