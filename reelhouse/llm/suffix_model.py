@@ -1,34 +1,34 @@
 """Score texts by a probabilistic suffix tree over words, next to a plain word-frequency model.
 
-A text is its words in lower case and one end mark. Words above a share of all
-training tokens are the tree's symbols; all others together are one symbol and
-are told apart by their own counts. A context is the last one or two symbol
-words before a place. It enters the tree if it is frequent and if what follows
-it diverges from what follows its shorter suffix. Its next-symbol distribution
-gives up a little of each count to that suffix's, and a word is scored from the
-longest context that the tree holds.
-
-Shares, not numbers, decide what is frequent, so the tree has at most
-``1 / share`` entries of a kind at any corpus size and can be sent to every
-task. Exact counts of all words stay distributed and are joined to the texts'
-infrequent words.
+A text is its words in lower case and one end mark. A context is the last one
+or two words before a place; the end mark stands before the first word. A
+context enters the tree if it occurs often enough to be judged and if what
+follows it diverges from what follows its shorter suffix. Its next-word
+distribution gives up a little of each count to that suffix's.
+
+The least counts are fixed, so the tree grows with the corpus. It is a
+distributed table with one weight for every sequence of words: a text's score is
+the sum of the weights of all its words, pairs and triples. The most frequent
+sequences are looked up in the tasks, the others are joined.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.text import LOWER, WordHashes, map_texts
+from reelhouse.llm.text import LOWER, WordHashes, map_texts, mix64
 from reelhouse.sources.warehouse import ensure_checkpoint_dir
 
 # The end mark; no word contains a newline.
 END = b"\n"
-# Words of at least this share of all training tokens are looked up in the tasks.
-TABLE_SHARE = 5e-7
+# Sequences of at least this share of all training tokens are looked up in the tasks.
+TABLE_SHARE = 2e-6
+# Bits of a filter that keeps sequences without an entry out of the shuffles.
+FILTER_BITS = 26
 
 
 def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,63 +39,39 @@ def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, keys[at] == wanted
 
 
-@dataclass
-class Level:
-    """Contexts of one length, what each leaves to its suffix, and the probabilities of their frequent successors."""
+def words_of(text: bytes, hashes: WordHashes) -> np.ndarray:
+    return hashes.of([*text.translate(LOWER).split(), END]).view(np.int64)
 
-    contexts: np.ndarray
-    left: np.ndarray
-    pairs: np.ndarray
-    shares: np.ndarray
 
+def sequence(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The number of a sequence from those of all its words but the last and all but the first."""
+    return mix64(mix64(first.view(np.uint64)) * np.uint64(3) + last.view(np.uint64)).view(np.int64)
 
-@dataclass
-class SuffixModel:
-    """Frequent words with counts and symbols, totals of the training texts, and the tree's levels."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    n_symbols: int
-    end: int
-    tokens: int
-    kinds: int
-    levels: list[Level] = field(default_factory=list)
-
-    def __post_init__(self):
-        symbol = self.symbols > 0
-        self.total = self.tokens + self.kinds + 1
-        #: Room that infrequent and unseen words share.
-        self.other = self.total - int((self.counts[symbol] + 1).sum())
-        self.unigram = np.full(self.n_symbols, self.other / self.total)
-        self.unigram[self.symbols[symbol]] = (self.counts[symbol] + 1) / self.total
-
-    def stream(self, hashes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Symbols of one text and, for each place, the last and the last but one symbol word before it."""
-        at, known = lookup(self.hashes, hashes)
-        symbols = np.where(known, self.symbols[at], 0) if len(self.hashes) else np.zeros(len(hashes), np.int64)
-        places = np.flatnonzero(symbols)
-        before = np.concatenate([[self.end, self.end], symbols[places]])
-        seen = np.searchsorted(places, np.arange(len(symbols)))
-        return symbols, [before[seen + 1], before[seen]]
-
-    def keys(self, level: int, last: list[np.ndarray]) -> np.ndarray:
-        """A number for each place's context of ``level + 1`` words."""
-        return last[0] if level == 0 else last[1] * self.n_symbols + last[0]
-
-    def probabilities(self, symbols: np.ndarray, last: list[np.ndarray]) -> np.ndarray:
-        p = self.unigram[symbols]
-        for i, level in enumerate(self.levels):
-            at, held = lookup(level.contexts, self.keys(i, last))
-            found, there = lookup(level.pairs, at * self.n_symbols + symbols)
-            if len(level.contexts):
-                own = np.where(there, level.shares[found], 0.0) if len(level.pairs) else 0.0
-                p = np.where(held, own + level.left[at] * p, p)
-        return p
+def sequences(words: np.ndarray, length: int) -> np.ndarray:
+    """The numbers of all runs of ``length`` words, the end mark before the first word included if ``length`` is over 1."""
+    if length == 1:
+        return words
+    runs = np.concatenate([words[-1:], words])
+    for _ in range(length - 1):
+        runs = sequence(runs[:-1], runs[1:])
+    return runs
 
 
-def words_of(text: bytes, hashes: WordHashes) -> np.ndarray:
-    return hashes.of([*text.translate(LOWER).split(), END]).view(np.int64)
+def bit_filter(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for every number in the column ``gram``, and for few others."""
+    found = (
+        keys.select(F.expr(f"gram & {(1 << FILTER_BITS) - 1}").alias("slot"))
+        .groupBy(F.expr("slot div 32").alias("place")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 32)))").alias("bits")).toArrow()
+    )
+    out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    out[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+def may_hold(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    slot = grams & ((1 << FILTER_BITS) - 1)
+    return (bits[slot >> 5] >> (slot & 31).astype(np.uint32)) & np.uint32(1) == 1
 
 
 def count_words(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -109,47 +85,69 @@ def count_words(docs: DataFrame, key: str, text: str) -> DataFrame:
     return map_texts(docs, count, "word long, n long", key, text).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def next_level(docs: DataFrame, model: SuffixModel, contexts: np.ndarray, least: float, key: str, text: str, discount: float, gain: float):
-    """The level of the given contexts, and the numbers of frequent ``context, next symbol word`` sequences."""
-    depth = len(model.levels)
-    shared = docs.sparkSession.sparkContext.broadcast((model, contexts))
+def followers(docs: DataFrame, below: DataFrame, length: int, min_context: int, min_uses: int, key: str, text: str) -> DataFrame:
+    """``(context, tail, n)``: sequences of a context of ``length`` words and one more, used ``min_uses`` times or more.
+
+    ``tail`` is the sequence without its first word. ``below`` counts all
+    sequences of ``length`` words that can be part of a frequent one.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (bit_filter(below.where(F.col("n") >= min_context)), bit_filter(below.where(F.col("n") >= min_uses)))
+    )
     hashes = WordHashes()
 
     def follow(keys: list, texts: list[bytes]) -> dict:
-        model, contexts = shared.value
-        pairs = []
+        contexts, tails = shared.value
+        first, last = [], []
         for t in texts:
-            symbols, last = model.stream(words_of(t, hashes))
-            at, held = lookup(contexts, model.keys(depth, last))
-            pairs.append((at * model.n_symbols + symbols)[held])
-        pair, n = np.unique(np.concatenate(pairs), return_counts=True)
-        return {"pair": pair, "n": n}
-
-    counted = map_texts(docs, follow, "pair long, n long", key, text).groupBy("pair").agg(F.sum("n").alias("n")).checkpoint()
-    totals = counted.groupBy(F.expr(f"pair div {model.n_symbols}").alias("c")).agg(F.sum("n").alias("n")).toPandas()
-    uses = np.zeros(len(contexts))
-    uses[totals["c"].to_numpy(np.int64)] = totals["n"]
-    frequent = counted.where(F.col("n") >= least).toPandas().sort_values("pair")
-    pair, n = frequent["pair"].to_numpy(np.int64), frequent["n"].to_numpy(np.float64)
-    at, symbol = pair // model.n_symbols, pair % model.n_symbols
-    if depth:
-        last = [contexts[at] % model.n_symbols, contexts[at] // model.n_symbols]
-    else:
-        last = [contexts[at], contexts[at]]
-    suffix = model.probabilities(symbol, last)
-    share = (n - discount) / uses[at]
-    # Divergence from the suffix's distribution: frequent successors singly, the rest as one.
-    seen = np.bincount(at, share, len(contexts))
-    rest = 1 - np.bincount(at, n / uses[at], len(contexts))
-    rest_suffix = np.maximum(1 - np.bincount(at, suffix, len(contexts)), 1e-9)
-    diverges = np.bincount(at, n / uses[at] * np.log(n / uses[at] / suffix), len(contexts))
-    diverges += np.where(rest > 1e-9, rest * np.log(np.maximum(rest, 1e-9) / rest_suffix), 0.0)
-    kept = np.flatnonzero((diverges >= gain) & (seen > 0))
-    place = np.full(len(contexts), -1)
-    place[kept] = np.arange(len(kept))
-    mine = place[at] >= 0
-    level = Level(contexts[kept], 1 - seen[kept], place[at[mine]] * model.n_symbols + symbol[mine], share[mine])
-    return level, contexts[at], symbol, n
+            words = words_of(t, hashes)
+            runs = sequences(words, length) if length > 1 else np.append(words[-1:], words)
+            first.append(runs[:-1])
+            last.append(runs[1:])
+        first, last = np.concatenate(first), np.concatenate(last)
+        good = may_hold(contexts, first) & may_hold(tails, last)
+        first, last = first[good], last[good]
+        _, at, n = np.unique(sequence(first, last), return_index=True, return_counts=True)
+        return {"context": first[at], "tail": last[at], "n": n}
+
+    return (
+        map_texts(docs, follow, "context long, tail long, n long", key, text)
+        .groupBy("context", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= min_uses)
+    )
+
+
+def with_sequence(rows: DataFrame) -> DataFrame:
+    """``rows`` of ``(context, tail, n)`` with the number of the whole sequence as ``gram``."""
+    import pyarrow as pa
+
+    def run(batches):
+        for b in batches:
+            gram = sequence(b.column(0).to_numpy(), b.column(1).to_numpy())
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(gram)], names=["context", "tail", "n", "gram"])
+
+    return rows.mapInArrow(run, "context long, tail long, n long, gram long")
+
+
+@dataclass
+class SuffixModel:
+    """The size of the training texts, and each sequence's count and weights.
+
+    ``entries`` has ``(gram, n, known, own, weight)``: ``known`` is 1 for a word
+    and 0 for longer sequences, ``own`` the log10 of a word's count plus one, and
+    ``weight`` what the sequence adds to the tree's score beyond that.
+    ``levels`` has, for each context length, ``(context, tail, n, gram, p, left)``:
+    the frequent next words, their probabilities, and what the context leaves to
+    its suffix, missing if it is not in the tree.
+    """
+
+    tokens: int
+    kinds: int
+    entries: DataFrame
+    levels: list[DataFrame]
+
+    @property
+    def total(self) -> int:
+        return self.tokens + self.kinds + 1
 
 
 def fit(
@@ -157,37 +155,55 @@ def fit(
     counts: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    symbol_share: float = 1e-5,
-    context_share: float = 1e-4,
-    pair_share: float = 1e-6,
+    length: int = 2,
+    min_context: int = 20,
+    min_uses: int = 5,
     discount: float = 0.75,
     gain: float = 0.01,
 ) -> SuffixModel:
     """Learn the tree from all texts of ``docs``, whose words ``counts`` holds.
 
-    The shares of all training tokens bound the frequent words (2 million at
-    most), the symbols (100,000), the contexts (10,000 of each length) and
-    their successors (1 million). ``gain`` is the least divergence, in nats.
+    Contexts of up to ``length`` words need ``min_context`` uses, and a next word
+    ``min_uses`` after its context to have a probability of its own there.
+    ``gain`` is the least divergence, in nats.
     """
     row = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("kinds")).first()
-    tokens = row["tokens"] or 0
-    frequent = counts.where(F.col("n") >= max(2.0, TABLE_SHARE * tokens)).toPandas().sort_values("word")
-    hashes, n = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    end = WordHashes().of([END]).view(np.int64)[0]
-    symbol = (n >= symbol_share * tokens) | (hashes == end)
-    symbols = np.where(symbol, np.cumsum(symbol), 0)
-    at, there = lookup(hashes, np.array([end]))
-    model = SuffixModel(hashes, n, symbols, int(symbol.sum()) + 1, int(symbols[at[0]]) if there[0] else 0, tokens, row["kinds"])
-    contexts = np.sort(symbols[symbol & (n >= context_share * tokens)])
-    least = max(2.0, pair_share * tokens)
-    for depth in range(2):
-        if not len(contexts):
-            break
-        level, before, after, uses = next_level(docs, model, contexts, least, key, text, discount, gain)
-        model.levels.append(level)
-        longer = (after > 0) & (uses >= context_share * tokens)
-        contexts = np.sort(before[longer] * model.n_symbols + after[longer])
-    return model
+    tokens, kinds = row["tokens"] or 0, row["kinds"]
+    below = counts.select(F.col("word").alias("gram"), "n", ((F.col("n") + 1) / (tokens + kinds + 1)).alias("p"))
+    entries = counts.select(F.col("word").alias("gram"), "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("own"), F.lit(0.0).alias("weight"))
+    levels = []
+    for depth in range(1, length + 1):
+        rows = (
+            with_sequence(followers(docs, below, depth, min_context, min_uses, key, text))
+            .join(below.where(F.col("n") >= min_context).select(F.col("gram").alias("context"), F.col("n").alias("uses")), "context")
+            .join(below.where(F.col("n") >= min_uses).select(F.col("gram").alias("tail"), F.col("p").alias("suffix")), "tail")
+            .checkpoint()
+        )
+        share = F.col("n") / F.col("uses")
+        # Divergence from the suffix's distribution: frequent next words singly, the rest as one.
+        rest, rest_suffix = 1 - F.sum(share), F.greatest(1 - F.sum("suffix"), F.lit(1e-9))
+        held = (
+            rows.groupBy("context").agg(
+                (1 - F.sum((F.col("n") - discount) / F.col("uses"))).alias("left"), F.first("uses").alias("uses"),
+                (F.sum(share * F.log(share / F.col("suffix"))) + F.when(rest > 1e-9, rest * F.log(rest / rest_suffix)).otherwise(0.0)).alias("diverges"),
+            )
+            .where(F.col("diverges") >= gain).drop("diverges").checkpoint()
+        )
+        own = (F.col("n") - discount) / F.col("uses")
+        level = rows.join(held.drop("uses"), "context", "left").select(
+            "context", "tail", "n", "gram", "suffix", "left",
+            F.when(F.col("left").isNull(), F.col("suffix")).otherwise(own + F.col("left") * F.col("suffix")).alias("p"),
+        ).checkpoint()
+        more = held.select(F.col("context").alias("gram"), F.col("uses").alias("n"), F.log10("left").alias("weight")).unionByName(
+            level.where("left is not null").select("gram", "n", F.log10(F.col("p") / (F.col("left") * F.col("suffix"))).alias("weight"))
+        )
+        entries = entries.unionByName(more.withColumns({"known": F.lit(0), "own": F.lit(0.0)}))
+        levels.append(level)
+        below = level.select("gram", "n", "p")
+    entries = entries.groupBy("gram").agg(
+        F.max("n").alias("n"), F.max("known").alias("known"), F.sum("own").alias("own"), F.sum("weight").alias("weight")
+    ).checkpoint()
+    return SuffixModel(tokens, kinds, entries, levels)
 
 
 def score_texts(
@@ -196,50 +212,60 @@ def score_texts(
     """``(key, n_tokens, n_known, train_tokens, base_score, score)`` of every whole text of ``docs``.
 
     Both scores are log10 probabilities: ``base_score`` from word frequencies
-    with one added to each count, ``score`` from the suffix tree, which splits
-    the room of infrequent words by the same frequencies. ``n_known`` tokens
-    occur in ``training``. A missing or empty text is an end mark alone. ``key``
-    is an integer that identifies a document.
+    with one added to each count, ``score`` from the suffix tree. ``n_known``
+    tokens occur in ``training``. A missing or empty text is an end mark alone.
+    ``key`` is an integer that identifies a document.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     counts = count_words(training, key, text).checkpoint()
     model = fit(training, counts, key, text)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    frequent = F.col("n") >= max(2.0, TABLE_SHARE * model.tokens)
+    table = model.entries.where(frequent).toArrow()
+    table = [table[c].to_numpy() for c in ("gram", "known", "own", "weight")]
+    others = model.entries.where(~frequent)
+    order = np.argsort(table[0])
+    shared = docs.sparkSession.sparkContext.broadcast(([c[order] for c in table], bit_filter(others)))
+    room, length = float(np.log10(model.total)), len(model.levels) + 1
     hashes = WordHashes()
 
-    def frequent(keys: list, texts: list[bytes]) -> dict:
-        m = shared.value
+    def every(words: np.ndarray) -> np.ndarray:
+        return np.concatenate([sequences(words, n + 1) for n in range(length)])
+
+    def in_table(keys: list, texts: list[bytes]) -> dict:
+        grams, known, own, weight = shared.value[0]
         out: dict[str, list] = {"k": keys, "n_tokens": [], "found": [], "base": [], "tree": []}
         for t in texts:
             words = words_of(t, hashes)
-            at, known = lookup(m.hashes, words)
-            symbols, last = m.stream(words)
-            own = np.log10(m.counts[at[known]] + 1.0)
-            plain = own[m.symbols[at[known]] == 0].sum()
+            at, there = lookup(grams, every(words))
+            found = at[there]
             out["n_tokens"].append(len(words))
-            out["found"].append(int(known.sum()))
-            out["base"].append(float(own.sum() - len(words) * np.log10(m.total)))
-            out["tree"].append(float(np.log10(m.probabilities(symbols, last)).sum() + plain - (symbols == 0).sum() * np.log10(m.other)))
+            out["found"].append(int(known[found].sum()))
+            out["base"].append(float(own[found].sum() - len(words) * room))
+            out["tree"].append(float(weight[found].sum()))
         return out
 
-    def infrequent(keys: list, texts: list[bytes]) -> dict:
-        out: dict[str, list] = {"k": [], "word": [], "uses": []}
+    def joined(keys: list, texts: list[bytes]) -> dict:
+        table, bits = shared.value
+        out: dict[str, list] = {"k": [], "gram": [], "uses": []}
         for k, t in zip(keys, texts):
-            words = words_of(t, hashes)
-            word, uses = np.unique(words[~lookup(shared.value.hashes, words)[1]], return_counts=True)
-            out["k"].append(np.full(len(word), k, np.int64))
-            out["word"].append(word)
+            grams = every(words_of(t, hashes))
+            grams = grams[may_hold(bits, grams)]
+            gram, uses = np.unique(grams[~lookup(table[0], grams)[1]], return_counts=True)
+            out["k"].append(np.full(len(gram), k, np.int64))
+            out["gram"].append(gram)
             out["uses"].append(uses)
         return {name: np.concatenate(v) for name, v in out.items()}
 
-    scored = map_texts(docs, frequent, "k long, n_tokens long, found long, base double, tree double", key, text)
-    rare = (
-        map_texts(docs, infrequent, "k long, word long, uses long", key, text)
-        .join(counts.where(F.col("n") < max(2.0, TABLE_SHARE * model.tokens)), "word")
-        .groupBy("k").agg(F.sum("uses").alias("more"), F.sum(F.col("uses") * F.log10(F.col("n") + 1)).alias("own"))
+    scored = map_texts(docs, in_table, "k long, n_tokens long, found long, base double, tree double", key, text)
+    rest = (
+        map_texts(docs, joined, "k long, gram long, uses long", key, text)
+        .join(others.drop("n"), "gram").groupBy("k")
+        .agg(*[F.sum(F.col("uses") * F.col(c)).alias(f"more_{c}") for c in ("known", "own", "weight")])
     )
-    own = F.coalesce("own", F.lit(0.0))
-    return scored.join(rare, "k", "left").select(
-        F.col("k").alias(key), "n_tokens", (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), (F.col("base") + own).alias("base_score"), (F.col("tree") + own).alias("score"),
+    more = {c: F.coalesce(f"more_{c}", F.lit(0)) for c in ("known", "own", "weight")}
+    base = F.col("base") + more["own"]
+    return scored.join(rest, "k", "left").select(
+        F.col("k").alias(key), "n_tokens", (F.col("found") + more["known"]).alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("tree") + more["weight"]).alias("score"),
     )
