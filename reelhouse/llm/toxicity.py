@@ -11,6 +11,8 @@ turns evidence into the probability of the label.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +25,12 @@ from reelhouse.sources.warehouse import ensure_checkpoint_dir
 
 # Letters in lower case, bytes beyond ASCII as they are, everything else a blank.
 LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in LOWER)
+# Punctuation and blanks beyond ASCII.
+MARKS = re.compile("[" + "".join(c for c in map(chr, range(128, 0x20000)) if unicodedata.category(c)[0] in "PZ") + "]")
+# Scripts written without blanks: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+# A longer run of letters, in bytes, is cut into pieces of this many characters.
+LONG_RUN, PIECE = 64, 8
 
 
 @dataclass(frozen=True)
@@ -59,9 +67,28 @@ def segments(places: list[int], scores: list[float], gap: float) -> list[tuple[i
     return [(first, end, after - before) for first, end, before, after in found]
 
 
+def letter_runs(text: bytes) -> list[bytes]:
+    """The words of a text: runs of letters. A long run, or one without blanks by its script, gives a piece from each character on."""
+    unspaced = False
+    if not text.isascii():
+        plain = MARKS.sub(" ", text.decode())
+        unspaced, text = UNSPACED.search(plain) is not None, plain.encode()
+    words = text.translate(LETTERS).split()
+    if not unspaced and max(map(len, words), default=0) <= LONG_RUN:
+        return words
+    out = []
+    for word in words:
+        run = word.decode()
+        if len(word) > LONG_RUN or UNSPACED.search(run):
+            out += [run[i : i + PIECE].encode() for i in range(len(run))]
+        else:
+            out.append(word)
+    return out
+
+
 def parts(word: bytes) -> list[bytes]:
     """What a word is judged by: itself and its beginnings, marked by a star."""
-    return [word[:64], *[word[:n] + b"*" for n in (4, 5, 6) if len(word) > n]]
+    return [word, *[word[:n] + b"*" for n in (4, 5, 6) if len(word) > n]]
 
 
 class WordOdds(dict):
@@ -77,14 +104,13 @@ class WordOdds(dict):
         score = max(self.odds.get(p, 0.0) for p in parts(word))
         if len(self) >= self.LIMIT:
             self.clear()
-        if len(word) <= 64:
-            self[word] = score
+        self[word] = score
         return score
 
 
 def passages(text: bytes, odds: WordOdds, gap: float) -> tuple[int, list[tuple[int, int, float]]]:
     """The number of words of a text, and its segments."""
-    words = text.translate(LETTERS).split()
+    words = letter_runs(text)
     scores = list(map(odds.__getitem__, words))
     places = [i for i, s in enumerate(scores) if s] if any(scores) else []
     return len(words), segments(places, [scores[i] for i in places], gap)
@@ -134,7 +160,7 @@ def fit(
         size = [0, 0]
         for t, y in zip(texts, toxic):
             size[y] += 1
-            for part in {p for w in set(t.translate(LETTERS).split()) for p in parts(w)}:
+            for part in {p for w in set(letter_runs(t)) for p in parts(w)}:
                 counts.setdefault(part, [0, 0])[y] += 1
         counts[b""] = size
         return {"word": list(counts), "clean": [c[0] for c in counts.values()], "toxic": [c[1] for c in counts.values()]}
@@ -182,7 +208,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel, key: str = "doc_id",
     """``(key, score, spans)``: the probability that a document is toxic, and its significant passages.
 
     ``spans`` lists first and last word of each passage, words being runs of
-    letters counted from 0. A missing or empty text has no passage and gets the
+    letters counted from 0, and each character of a run that is cut into pieces
+    counting as one. A missing or empty text has no passage and gets the
     score of a text without evidence. Repeated rows are scored each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
