@@ -1,4 +1,4 @@
-"""One job per text operator over the tables ``documents``, ``labels`` and ``embeddings``: ``job(spark, source_dir)``.
+"""One job per text operator over ``documents``, ``labels``, ``embeddings`` and ``pages``: ``job(spark, source_dir)``.
 
 Tokenizer files are read from the folder that the environment variable
 ``TOKENIZER_DIR`` names.
@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import (
-    bpe, exact_search, mixing, near_duplicates, quality_rules, repeated_passages, site_quality, suffix_model, token_counts, toxicity,
+    bpe, exact_search, merkle, mixing, near_duplicates, quality_rules, repeated_passages, site_quality, spelling_variants, suffix_model,
+    token_counts, toxicity,
 )
 from reelhouse.llm.learning import fold
+from reelhouse.llm.url_filter import SiteRule, judge_urls
+
+# Sites whose pages are accepted or rejected whatever their address says.
+SITE_RULES = (
+    SiteRule(True, "org"), SiteRule(False, "example.org", "/es/"), SiteRule(False, "example.org", "/en/1"),
+    SiteRule(True, "com", "/fr/"), SiteRule(False, "com", "/de/"),
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -89,3 +97,22 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each document enters a mix of 1.5 times all words, its sources weighing 3, 1 and 2 in turns."""
     mixed = mixing.mix(table(spark, source_dir, "documents"), mixing.by_turns(3, 1, 2))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
+
+
+def filter_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host and path of every page, the site rule it comes under, and whether to take it."""
+    return judge_urls(table(spark, source_dir, "pages"), SITE_RULES)
+
+
+def group_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequent words of all texts, some misspelt on purpose, each with the far more frequent word one letter away."""
+    return spelling_variants.group_variants(spelling_variants.count_misspelt_words(table(spark, source_dir, "documents")))
+
+
+def verify_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's place in a hash tree, and whether it still leads to the root after every seventh was tampered with."""
+    tampered = F.when(fold("doc_id", 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    checked = merkle.verify_rows(
+        table(spark, source_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], "lang", ["doc_id"], {"n_chars": tampered}
+    )
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
