@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.sources.warehouse import ensure_checkpoint_dir
@@ -26,16 +26,20 @@ from reelhouse.sources.warehouse import ensure_checkpoint_dir
 SPAN = 8
 
 CLIMB_SQL = """
-WITH RECURSIVE climb (leaf, node, hash, proof, subroot) AS (
-  SELECT leaf, leaf, start_hash, '', CAST(NULL AS STRING) FROM start
+WITH RECURSIVE climb (row, node, hash, proof, subroot) AS (
+  SELECT row, up,
+         aggregate(path, hash, (h, s) -> unhex(sha2(lower(hex(concat(s.before, h, s.after))), 256))),
+         aggregate(path, X'', (p, s) -> concat(p, s.before, s.after)),
+         CAST(NULL AS BINARY)
+  FROM leaves
   UNION ALL
-  SELECT c.leaf, l.up,
-         aggregate(l.path, c.hash, (h, s) -> sha2(concat(s.before, h, s.after), 256)),
-         concat(c.proof, array_join(transform(l.path, s -> concat(s.before, s.after)), '')),
+  SELECT c.row, l.up,
+         aggregate(l.path, c.hash, (h, s) -> unhex(sha2(lower(hex(concat(s.before, h, s.after))), 256))),
+         aggregate(l.path, c.proof, (p, s) -> concat(p, s.before, s.after)),
          coalesce(c.subroot, l.subroot)
   FROM climb c JOIN links l ON c.node = l.node
 )
-SELECT leaf, hash, proof, subroot FROM climb WHERE node = :root
+SELECT row, hash, proof, subroot FROM climb WHERE node = :root
 """
 
 
@@ -43,7 +47,12 @@ def row_hash(columns: list[Column]) -> Column:
     """SHA-256 of a row's values as text, each after its length in bytes and a colon; ``-`` for a missing one."""
     texts = [c.cast("string") for c in columns]
     parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
-    return F.sha2(F.concat(*parts), 256)
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def text_of(digest: str) -> Column:
+    """Digests in a row as lower-case hex. Tables hold the bytes themselves, which take half the room."""
+    return F.lower(F.hex(digest))
 
 
 def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
@@ -72,28 +81,29 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     return dealt.join(known, same).withColumn("leaf", F.col("_before") + F.col("_at")).drop("_part", "_at", "_p", "_g", "_before")
 
 
-def sha(*parts: str) -> str:
-    return hashlib.sha256("".join(parts).encode()).hexdigest()
+def joined_hash(*hashes: bytes) -> bytes:
+    """The hash of some hashes, read as hex text one after the other."""
+    return hashlib.sha256(b"".join(hashes).hex().encode()).digest()
 
 
-def fold_block(hashes: list[str], spans: int) -> tuple[str, list[list[tuple[str, str]]]]:
+def fold_block(hashes: list[bytes], spans: int) -> tuple[bytes, list[list[tuple[bytes, bytes]]]]:
     """The hash ``spans`` levels above a block of siblings, and for each of them what stands before and after it on the way."""
-    paths: list[list[tuple[str, str]]] = [[] for _ in hashes]
+    paths: list[list[tuple[bytes, bytes]]] = [[] for _ in hashes]
     level = hashes
     for depth in range(spans):
         for i, path in enumerate(paths):
             at = i >> depth
             if at % 2:
-                path.append((level[at - 1], ""))
+                path.append((level[at - 1], b""))
             else:
-                path.append(("", level[at + 1] if at + 1 < len(level) else ""))
-        level = [sha(*level[i : i + 2]) for i in range(0, len(level), 2)]
+                path.append((b"", level[at + 1] if at + 1 < len(level) else b""))
+        level = [joined_hash(*level[i : i + 2]) for i in range(0, len(level), 2)]
     return level[0], paths
 
 
 LINK = pa.schema([
-    ("node", pa.int64()), ("up", pa.int64()), ("tree", pa.int64()), ("place", pa.int64()), ("size", pa.int64()), ("hash", pa.string()),
-    ("path", pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))),
+    ("node", pa.int64()), ("up", pa.int64()), ("tree", pa.int64()), ("place", pa.int64()), ("size", pa.int64()), ("hash", pa.binary()),
+    ("path", pa.list_(pa.struct([("before", pa.binary()), ("after", pa.binary())]))),
 ])
 
 
@@ -119,10 +129,15 @@ def link_up(nodes: DataFrame, level: int) -> DataFrame:
 
     blocks = nodes.groupBy("tree", F.shiftright("place", SPAN).alias("block"), "size").agg(F.collect_list(F.struct("place", "node", "hash")).alias("members"))
     return blocks.mapInArrow(
-        fold, "node long, up long, tree long, place long, size long, hash string, path array<struct<before: string, after: string>>"
+        fold, "node long, up long, tree long, place long, size long, hash binary, path array<struct<before: binary, after: binary>>"
     )
 
 
+def no_links(spark: SparkSession) -> DataFrame:
+    """No links."""
+    return spark.createDataFrame([], "node long, up long, path array<struct<before: binary, after: binary>>")
+
+
 def climb_trees(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame, int]:
     """All links from ``nodes`` up to the last node of each tree, those last nodes, and the next free level."""
     links, tops = [], []
@@ -166,22 +181,26 @@ def verify_rows(rows: DataFrame, columns: list[str], group: str, order: list[str
     if root is None:
         root = {"node": -1, "hash": None}
     # Links that leave a group's last node tell its hash.
-    none = spark.createDataFrame([], "node long, up long, path array<struct<before: string, after: string>>")
-    first = more[:1] or [none]
-    tagged = [first[0].join(upper.select("node", F.col("hash").alias("subroot")), "node")]
-    tagged += [part.withColumn("subroot", F.lit(None).cast("string")) for part in links + more[1:]]
+    leaving = reduce(DataFrame.unionByName, more[:1], no_links(spark)).join(upper.select("node", F.col("hash").alias("subroot")), "node")
+    above = reduce(DataFrame.unionByName, links[1:] + more[1:], no_links(spark)).withColumn("subroot", F.lit(None).cast("binary"))
+    # The links of the leaves themselves, by far the most, go with their rows.
+    row = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], F.col("_leaf").alias("leaf"))
+    own = reduce(DataFrame.unionByName, links[:1], no_links(spark)).withColumnRenamed("node", "leaf")
+    leaves = places.select("leaf", row.alias("row"), F.coalesce("_found", "_leaf").alias("hash")).join(own, "leaf", "left").select(
+        "row", "hash", F.coalesce("up", "leaf").alias("up"), F.coalesce("path", F.from_json(F.lit("[]"), own.schema["path"].dataType)).alias("path")
+    )
 
-    # A session of its own, so that its limit of rows can be lifted; shared storage hands the result over.
+    # A session of its own, so that its limit of rows can be lifted; shared storage hands the tables over.
     session = spark.newSession()
     session.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     folder = f"{root_dir}/manifest-{uuid.uuid4().hex}"
-    reduce(DataFrame.unionByName, tagged).write.parquet(f"{folder}/links")
-    places.select("leaf", F.coalesce("_found", "_leaf").alias("start_hash")).write.parquet(f"{folder}/start")
-    for name in ("links", "start"):
+    for name, table in {"links": above.unionByName(leaving), "leaves": leaves}.items():
+        table.write.parquet(f"{folder}/{name}")
         session.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
     session.sql(CLIMB_SQL, args={"root": root["node"]}).write.parquet(f"{folder}/climbed")
-    climbed = spark.read.parquet(f"{folder}/climbed")
-    return places.join(climbed, "leaf").select(
-        *keys, F.col("_leaf").alias("leaf"), F.coalesce("subroot", F.lit(root["hash"])).alias("subroot"), F.lit(root["hash"]).alias("root"),
-        "proof", F.col("hash").alias("folded_root"), (F.col("hash") == root["hash"]).alias("verified"),
+    top = F.lit(root["hash"].hex() if root["hash"] else None)
+    return spark.read.parquet(f"{folder}/climbed").select(
+        *[F.col(f"row.k{i}").alias(k) for i, k in enumerate(keys)], text_of("row.leaf").alias("leaf"),
+        F.coalesce(text_of("subroot"), top).alias("subroot"), top.alias("root"), text_of("proof").alias("proof"),
+        text_of("hash").alias("folded_root"), (text_of("hash") == top).alias("verified"),
     )
