@@ -6,13 +6,15 @@ the signature put similar documents into common buckets. A bucket links its
 members to its smallest one, never each with each:
 
 1. Equal sets become one class, whose smallest id stands for all.
-2. Members are compared with the smallest member of each of their buckets.
+2. Members are compared with the smallest member of each of their buckets,
+   unless the sizes or a short form of the signatures rule a link out.
 3. A bucket whose members then still lie in different components may hide a
-   link between two of them. Their distances to the bucket's smallest member
-   are known, and two sets cannot be closer than these differ. Pairs that this
-   and a short form of the signatures leave possible are compared.
+   link between two of them. These few documents are signed again, with so long
+   bands that only close ones meet, and those of different components are
+   compared.
 
-The links found give the components.
+The links found give the components. Only the texts of compared documents are
+shuffled.
 """
 
 from __future__ import annotations
@@ -24,12 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.repeated_passages import sieve
 from reelhouse.llm.text import LOWER, WordHashes, map_texts, mix64, window_hashes
 from reelhouse.operators.graph import linked_components
 from reelhouse.sources.warehouse import ensure_checkpoint_dir
 
 # Values of a signature; the bands use the first of them.
 SIGNATURE = 192
+# Number and length of the bands that part documents left open. A link at 75 % shares one with probability 0.994.
+LONG_BANDS = 160, 12
 # Members compared with one copy of a shared partner's set.
 GROUP_ROWS = 2000
 
@@ -105,33 +110,27 @@ def compare(docs: DataFrame, pairs: DataFrame, key: str, text: str, width: int)
     sent = pairs.join(sizes, "a").select(F.col("b").alias("k"), "a", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"))
     own = sizes.select(F.col("a").alias("k"), "a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     places = sent.union(own).groupBy("k").agg(F.collect_list(F.struct("a", "part")).alias("places"))
-    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("text")).join(places, "k")
+    places = places.checkpoint()
+    texts = sieve(docs.select(F.col(key).alias("k"), F.col(text).alias("text")), places, "left_semi").join(places, "k")
     hashes = WordHashes()
 
     def sets(keys: list, texts: list[bytes], a: list, part: list) -> dict:
-        # Upper halves of the hashes suffice to compare two sets and take half the room.
-        packed = [(shingles(t, hashes, width) >> np.uint64(24)).astype("<u8") for t in texts]
-        short = [np.ascontiguousarray(p.view(np.uint8).reshape(-1, 8)[:, :5]).tobytes() for p in packed]
+        packed = [shingles(t, hashes, width).tobytes() for t in texts]
         return {"a": [x for p in a for x in p], "part": [x for p in part for x in p],
-                "b": [k for k, p in zip(keys, a) for _ in p], "set": [s for s, p in zip(short, a) for _ in p]}
+                "b": [k for k, p in zip(keys, a) for _ in p], "set": [s for s, p in zip(packed, a) for _ in p]}
 
     spread = texts.select("k", "text", F.col("places.a").alias("a"), F.col("places.part").alias("part"))
     rows = map_texts(spread, sets, "a long, part int, b long, set binary", "k", "text", ["a", "part"])
 
-    def unpack(data: bytes) -> np.ndarray:
-        wide = np.zeros((len(data) // 5, 8), np.uint8)
-        wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-        return wide.view("<u8").ravel()
-
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, own = None, None
         for batch in batches:
             out: dict[str, list] = {"a": [], "b": [], "common": [], "total": []}
             for a, part, b, data in zip(*[c.to_pylist() for c in batch.columns]):
                 if (a, part) != place:
-                    place, own = (a, part), unpack(data)  # its own set comes first, as a < b
+                    place, own = (a, part), np.frombuffer(data, np.uint64)  # its own set comes first, as a < b
                 if a != b:
-                    other = unpack(data)
+                    other = np.frombuffer(data, np.uint64)
                     at = np.minimum(np.searchsorted(own, other), len(own) - 1)
                     common = int((own[at] == other).sum())
                     for name, value in zip(out, (a, b, common, len(own) + len(other) - common)):
@@ -144,6 +143,46 @@ def compare(docs: DataFrame, pairs: DataFrame, key: str, text: str, width: int)
     )
 
 
+def differing_bits(x: str, y: str, longs: int) -> Column:
+    """How many bits of two arrays of 64-bit integers differ."""
+    return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(longs)), F.lit(0))
+
+
+def close_pairs(docs: DataFrame, open_: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
+    """Pairs ``(k, k2)`` of documents in ``(k, n, c)`` that share a long band but not the component ``c``, and may be linked.
+
+    In a bucket, the members of its largest component meet only the others, so
+    a large group of near copies is not paired with itself. One bit of each of
+    the many values of a signature tells the similarity of a pair to within a
+    few hundredths, which rules out most pairs without their texts.
+    """
+    hashes = WordHashes()
+    bands, rows = LONG_BANDS
+
+    def sign(keys: list, texts: list[bytes]) -> dict:
+        sets = [shingles(t, hashes, width) for t in texts]
+        signed = [signature(s, bands * rows) if len(s) else None for s in sets]
+        bits = [np.packbits((mix64(s) & np.uint64(1)).astype(bool)).view(np.int64) if s is not None else [] for s in signed]
+        return {"k": keys, "keys": [band_keys(s, bands, rows) if s is not None else [] for s in signed], "bits": bits}
+
+    texts = sieve(docs.select(F.col(key).alias("k"), F.col(text).alias("text")), open_, "left_semi").join(open_.select("k"), "k")
+    signed = map_texts(texts, sign, "k long, keys array<long>, bits array<long>", "k", "text").dropDuplicates(["k"]).join(open_, "k").checkpoint()
+    member = signed.select("k", "c", F.explode("keys").alias("bucket"))
+    sizes = member.groupBy("bucket", "c").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("c", F.struct("members", "c")).alias("top"), F.count("*").alias("kinds")).where("kinds > 1").drop("kinds")
+    member = member.join(largest, "bucket").drop("c").join(signed.select("k", "n", "c", "bits"), "k").checkpoint()
+    other = member.select("bucket", *[F.col(c).alias(f"{c}2") for c in ("k", "n", "c", "bits")])
+    apart = (F.col("c") != F.col("c2")) & ((F.col("c2") == F.col("top")) | (F.col("k") < F.col("k2")))
+    alike = 100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")
+    # Bits of a linked pair differ in at most so many places, but for 1 pair in 30,000.
+    length, share = bands * rows, (1 - percent / 100) / 2
+    most = length * share + 4 * (length * share * (1 - share)) ** 0.5
+    return (
+        member.where("c != top").join(other, "bucket").where(apart & alike & (differing_bits("bits", "bits2", length // 64) <= most))
+        .select("k", "k2")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     key: str = "doc_id",
@@ -168,38 +207,28 @@ def near_duplicates(
     classes = signed.where("n > 0").groupBy("whole", "n").agg(F.min("k").alias("first"))
     named = signed.select("k", "n", "whole").join(classes, ["whole", "n"], "left").select("k", "n", F.coalesce("first", "k").alias("first"))
     heads = signed.where("n > 0").join(classes, ["whole", "n"]).where("k = first").dropDuplicates(["k"])
-    buckets = heads.select(F.explode("keys").alias("bucket"), "k", "n")
-    smallest = buckets.groupBy("bucket").agg(F.min("k").alias("a"), F.count("*").alias("members")).where("members > 1").drop("members")
-    shared = buckets.join(smallest, "bucket").select("bucket", "a", F.col("k").alias("b"), "n").checkpoint()
-
-    near = (100 * F.col("common") >= percent * F.col("total"))
-    first = compare(docs, shared.where("a < b").select("a", "b").distinct(), key, text, width).checkpoint()
-    links = first.where(near).select("a", "b")
-    groups = linked_components(links).checkpoint()
+    buckets = heads.select(F.explode("keys").alias("bucket"), "k", "n", "short")
+    smallest = buckets.groupBy("bucket").agg(F.min_by(F.struct("k", "n", "short"), "k").alias("a"), F.count("*").alias("members")).where("members > 1")
+    shared = buckets.join(smallest, "bucket").select(
+        "bucket", "members", "k", "n", "short", F.col("a.k").alias("k2"), F.col("a.n").alias("n2"), F.col("a.short").alias("short2")
+    ).checkpoint()
 
-    # Buckets that still hold more than one component.
-    member = (
-        shared.join(groups, F.col("b") == F.col("node"), "left")
-        .join(first.withColumnRenamed("a", "a_").withColumnRenamed("b", "b_"), (F.col("a") == F.col("a_")) & (F.col("b") == F.col("b_")), "left")
-        .select("bucket", "b", "n", F.coalesce("component", "b").alias("c"),
-                F.coalesce(1 - F.col("common") / F.col("total"), F.lit(0.0)).alias("far"))
-    )
-    mixed = member.groupBy("bucket").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("bucket")
-    # The smallest member, at distance 0, has been compared with all.
-    open_ = member.where("far > 0").join(mixed, "bucket").join(signed.select(F.col("k").alias("b"), "short"), "b")
-    other = open_.select("bucket", *[F.col(c).alias(f"{c}2") for c in ("b", "n", "c", "far", "short")])
-    reach = 1 - percent / 100 + 1e-9
     # Signatures of a linked pair agree in at least so many values, but for 1 pair in 30,000.
     agree = percent / 100 + (1 - percent / 100) / 16
     least = SIGNATURE * agree - 4 * (SIGNATURE * agree * (1 - agree)) ** 0.5
-    rest = (
-        open_.join(other, "bucket")
-        .where((F.col("b") < F.col("b2")) & (F.col("c") != F.col("c2")) & (F.abs(F.col("far") - F.col("far2")) <= reach)
-               & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")) & (agreeing("short", "short2", SIGNATURE) >= least))
-        .select(F.col("b").alias("a"), F.col("b2").alias("b")).distinct().checkpoint()
-    )
-    more = compare(docs, rest, key, text, width).where(near).select("a", "b")
-    final = linked_components(links.union(more))
+    possible = (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")) & (agreeing("short", "short2", SIGNATURE) >= least)
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("k", "k2").alias("a"), F.greatest("k", "k2").alias("b")).distinct().checkpoint()
+        return compare(docs, ordered, key, text, width).where(100 * F.col("common") >= percent * F.col("total")).select("a", "b").checkpoint()
+
+    links = links_among(shared.where("k != k2").where(possible))
+    groups = linked_components(links).checkpoint()
+    # In a bucket of two, both have been compared.
+    member = shared.where("members > 2").select("bucket", "k", "n").join(groups, F.col("k") == F.col("node"), "left").withColumn("c", F.coalesce("component", "k"))
+    mixed = member.groupBy("bucket").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("bucket")
+    open_ = member.join(mixed, "bucket", "left_semi").select("k", "n", "c").distinct().checkpoint()
+    final = linked_components(links.union(links_among(close_pairs(docs, open_, key, text, width, percent))))
     component = F.coalesce("component", "first")
     return (
         named.join(final, F.col("first") == F.col("node"), "left")
