@@ -25,6 +25,8 @@ from reelhouse.llm.text import map_texts
 
 
 NEVER = 1 << 60
+# Texts encoded together: the more, the fewer walks through the trie.
+TOGETHER = 4096
 
 
 class TrieEncoder:
@@ -194,6 +196,6 @@ def encode_documents(docs: DataFrame, definition: str, key: str = "doc_id", text
         return {"k": keys, "ids": packed, "decoded": [encoder.decode(p) for p in packed]}
 
     kind = dict(docs.dtypes)[key].replace("bigint", "long")
-    return map_texts(docs, run, f"k {kind}, ids binary, decoded string", key, text).select(
+    return map_texts(docs, run, f"k {kind}, ids binary, decoded string", key, text, slice_rows=TOGETHER).select(
         F.col("k").alias(key), (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded"
     )

@@ -28,6 +28,7 @@ def map_texts(
     key: str = "doc_id",
     text: str = "text",
     extra: Iterable[str] = (),
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Apply ``fn(keys, texts, *extra columns)`` to slices of ``docs``; it returns columns by name.
 
@@ -40,8 +41,8 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out_schema = None
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            for start in range(0, batch.num_rows, slice_rows):
+                part = batch.slice(start, slice_rows)
                 texts = [t or b"" for t in part.column(1).cast(pa.large_binary()).to_pylist()]
                 cols = fn(part.column(0).to_pylist(), texts, *[part.column(i).to_pylist() for i in range(2, len(names))])
                 out_schema = out_schema or arrow_schema(schema)
