@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.sources.warehouse import ensure_checkpoint_dir
+from reelhouse.sources.warehouse import ensure_checkpoint_dir, remove_folder
 
 # Levels that one stored link spans; a block of two to this power siblings is hashed at a time.
 SPAN = 8
@@ -198,6 +198,8 @@ def verify_rows(rows: DataFrame, columns: list[str], group: str, order: list[str
         table.write.parquet(f"{folder}/{name}")
         session.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
     session.sql(CLIMB_SQL, args={"root": root["node"]}).write.parquet(f"{folder}/climbed")
+    for name in ("links", "leaves"):
+        remove_folder(spark, f"{folder}/{name}")
     top = F.lit(root["hash"].hex() if root["hash"] else None)
     return spark.read.parquet(f"{folder}/climbed").select(
         *[F.col(f"row.k{i}").alias(k) for i, k in enumerate(keys)], text_of("row.leaf").alias("leaf"),
