@@ -15,10 +15,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import audit, catalogue, explore, feed, questions
+from reelhouse.plans import audit, catalogue, explore, factors, feed, questions
 from reelhouse.plans import movies as mv
-from reelhouse.plans import refresh
+from reelhouse.plans import refresh, upkeep
 from reelhouse.sources.raw import read_raw
+from reelhouse.sources.versions import VersionedTables
 from reelhouse.sources.warehouse import Warehouse
 
 
@@ -36,6 +37,11 @@ def _store(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse.in_scratch(spark, f"warehouse-{source}", f"source_{source}_")
 
 
+def _versions(spark: SparkSession, source_dir: str, name: str) -> VersionedTables:
+    """A set of tables of one source folder that are published together."""
+    return VersionedTables(spark, f"{_store(spark, source_dir).root}-{name}")
+
+
 # ---- layer builds: each replaces its table and returns it as stored ----------------
 
 
@@ -136,9 +142,9 @@ def gold_invariant_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def answer_from_stored_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All rating questions from the gold tables as stored; where none are stored yet, a refresh comes first."""
+    """All rating questions from the gold tables as stored; where one is not stored yet, a refresh comes first."""
     store = _store(spark, source_dir)
-    if refresh.first_unfinished_layer(store):
+    if not all(store.is_complete("gold", name) for name in refresh.LAYERS["gold"]):
         refresh.refresh_warehouse(spark, source_dir, store, buckets="auto")
     return questions.answer_in_one_table(refresh.stored_gold(store))
 
@@ -336,6 +342,14 @@ def decade_vote_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.decade_vote_quartiles(_gold(spark, source_dir))
 
 
+def success_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return factors.success_patterns(_gold(spark, source_dir))
+
+
+def rating_factor_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return factors.rating_factor_effects(_gold(spark, source_dir), read_raw(spark, source_dir, "genre_catalog"))
+
+
 def approx_median_rating_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.approx_median_rating_by_genre(_gold(spark, source_dir))
 
@@ -344,8 +358,6 @@ def approx_directors_per_genre(spark: SparkSession, source_dir: str) -> DataFram
     return explore.approx_directors_per_genre(_gold(spark, source_dir))
 
 
-
-
 # ---- the rating feed -------------------------------------------------------------------
 
 
@@ -379,9 +391,15 @@ def stream_rating_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the feed into the stored current ratings; updates merged before stay, also if this feed lacks them."""
+    tables = _versions(spark, source_dir, "current-ratings")
     current = feed.ratings_as_current(mv.clean_ratings(read_raw(spark, source_dir, "title_ratings")))
-    merged = _store(spark, source_dir).write(feed.merge_latest(current, _feed(spark, source_dir)), "silver", "ratings_current")
-    return merged.drop("last_update_id")
+    if tables.current():
+        current = feed.with_stored_updates(current, tables.read("ratings"))
+    merged = feed.merge_latest(current, _feed(spark, source_dir))
+    if not tables.current() or upkeep.contents(merged) != upkeep.contents(tables.read("ratings")):
+        tables.publish({"ratings": merged})
+    return tables.read("ratings").drop("last_update_id")
 
 
 def feed_rating_drift(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,7 +414,18 @@ def ratings_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def update_volume_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed.update_volume_hourly(_feed(spark, source_dir))
+    from reelhouse.streaming.feed_stream import stream_update_volume_hourly as run
+
+    tables, checkpoint = _stream_dirs(spark, source_dir, "update_volume_hourly")
+    return run(spark, f"{source_dir}/rating_updates.parquet", tables, checkpoint)
+
+
+def live_genre_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.streaming.feed_stream import live_genre_ratings as run
+
+    _, checkpoint = _stream_dirs(spark, source_dir, "live_genre_ratings")
+    tables = _versions(spark, source_dir, "live-genre-ratings")
+    return run(spark, f"{source_dir}/rating_updates.parquet", _gold(spark, source_dir), tables, checkpoint)
 
 
 def late_update_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -74,7 +74,12 @@ def merge_latest(current: DataFrame, updates: DataFrame, cfg: FilmConfig = DEFAU
     published_at, then update_id) than what the table holds; invalid updates
     never overwrite anything. Merging the same feed again changes nothing.
     """
-    latest = latest_valid(updates, cfg).select(
+    return merge_current(current, latest_valid(updates, cfg))
+
+
+def merge_current(current: DataFrame, latest: DataFrame) -> DataFrame:
+    """``merge_latest`` with the latest valid update of each title at hand."""
+    latest = latest.select(
         "tconst",
         F.col("average_rating").alias("_r"),
         F.col("num_votes").alias("_v"),
@@ -96,6 +101,12 @@ def merge_latest(current: DataFrame, updates: DataFrame, cfg: FilmConfig = DEFAU
     )
 
 
+def with_stored_updates(dump: DataFrame, stored: DataFrame) -> DataFrame:
+    """A current-ratings table from fresh dump ratings and the feed updates that a stored one holds."""
+    kept = stored.where("source = 'feed'")
+    return dump.join(kept, "tconst", "left_anti").unionByName(kept)
+
+
 def snapshot_diff(ratings: DataFrame, state: DataFrame) -> DataFrame:
     """Compare dump ratings with the feed state: feed_only, dump_only, unchanged or changed."""
     d = ratings.select("tconst", F.col("average_rating").alias("dump_rating"), F.col("num_votes").alias("dump_votes"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse.config import DEFAULT, FilmConfig
 from reelhouse.plans import movies as mv
 from reelhouse.sources.raw import RAW_TABLES, read_delimited, read_raw, with_provenance
-from reelhouse.sources.warehouse import Warehouse, row_counts
+from reelhouse.sources.warehouse import Warehouse, row_counts, run_together
 
 LAYERS: dict[str, tuple[str, ...]] = {
     "bronze": RAW_TABLES,
@@ -26,17 +25,6 @@ LAYERS: dict[str, tuple[str, ...]] = {
 }
 
 
-def run_together(tasks: list[Callable[[], object]]) -> None:
-    """Run independent table writes as concurrent Spark jobs; re-raises the first failure.
-
-    Small tables then share the cluster instead of queueing behind each
-    other; a large one still gets every free core.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        for future in [pool.submit(t) for t in tasks]:
-            future.result()
-
-
 def land_bronze(
     spark: SparkSession,
     source_dir: str,

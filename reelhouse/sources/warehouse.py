@@ -10,6 +10,8 @@ Reading a table back from storage also cuts the lineage of what follows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made in this run, such as an intermediate table that nothing reads any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def run_together(tasks: list[Callable[[], object]]) -> None:
+    """Run independent table writes as concurrent Spark jobs; re-raises the first failure.
+
+    Small tables then share the cluster instead of queueing behind each
+    other; a large one still gets every free core.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables of one warehouse: a session, a root folder, a catalog prefix and a format."""

@@ -115,26 +115,63 @@ def test_stream_restart_equals_single_run(spark):
     assert ing.select("update_id").distinct().count() == n_distinct
 
 
-def test_hourly_stream_emits_closed_windows_once(spark):
-    updates = spark.read.parquet(f"{data_dir('sf0.01')}/rating_updates.parquet")
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # Feed files in arrival order: one file per arrival day.
+def in_arrival_order(updates, root: str) -> list[str]:
+    """Write the feed as one folder for each day of arrival, first days first."""
     days = updates.withColumn("_d", F.date_format("received_at", "yyyyMMdd"))
     names = sorted(r._d for r in days.select("_d").distinct().collect())
+    for d in names:
+        days.where(F.col("_d") == d).drop("_d").coalesce(1).write.parquet(f"{root}/days/{d}")
+    return names
+
+
+def test_hourly_stream_emits_each_window_once_across_a_restart(spark):
+    updates = spark.read.parquet(f"{data_dir('sf0.01')}/rating_updates.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = in_arrival_order(updates, root)
+    half = len(names) // 2
     for i, d in enumerate(names):
-        folder = "early" if i < len(names) // 2 else "late"
-        days.where(F.col("_d") == d).drop("_d").coalesce(1).write.parquet(f"{root}/{folder}/{d}")
-    first = feed_stream.stream_update_volume_hourly(spark, f"{root}/early/*", f"{root}/out", f"{root}/ck", 2, 4)
-    n_first = first.count()
-    for d in names[len(names) // 2:]:
-        spark.read.parquet(f"{root}/late/{d}").coalesce(1).write.parquet(f"{root}/early/{d}")
-    out = feed_stream.stream_update_volume_hourly(spark, f"{root}/early/*", f"{root}/out", f"{root}/ck", 2, 4)
-    got = {r.window_start: (r.n_updates, r.n_titles, r.n_valid) for r in out.collect()}
-    assert out.count() == len(got) > n_first > 0
-    mark = updates.agg(F.max("received_at")).first()[0]
-    want = {
-        r.window_start: (r.n_updates, r.n_titles, r.n_valid)
-        for r in feed.update_volume_hourly(updates).collect()
-        if r.window_end + dt.timedelta(hours=2) <= mark
-    }
-    assert got == want
+        if i == half:
+            early = feed_stream.stream_update_volume_hourly(spark, f"{root}/arrived/*", f"{root}/out", f"{root}/ck", 2, 1).collect()
+        spark.read.parquet(f"{root}/days/{d}").coalesce(1).write.parquet(f"{root}/arrived/{d}")
+    out = feed_stream.stream_update_volume_hourly(spark, f"{root}/arrived/*", f"{root}/out", f"{root}/ck", 2, 1).collect()
+    assert 0 < len(early) < len(out) and set(early) <= set(out)
+    want = feed.update_volume_hourly(updates).collect()
+    assert sorted(map(tuple, out)) == sorted(map(tuple, want))
+
+
+def test_live_genre_ratings_do_not_depend_on_arrival_or_restarts(spark):
+    from reelhouse.plans import movies as mv
+    from reelhouse.sources.versions import VersionedTables
+
+    source = data_dir("sf0.01")
+    updates = spark.read.parquet(f"{source}/rating_updates.parquet")
+    gold = mv.gold_from_raw(spark, source)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = updates.withColumn("_p", F.pmod(F.hash("update_id"), F.lit(3)))
+    results = []
+    for name, order in {"a": (0, 1, 2), "b": (2, 0, 1)}.items():
+        tables = VersionedTables(spark, f"{root}/{name}")
+        for p in order:
+            parts.where(F.col("_p") == p).drop("_p").coalesce(1).write.parquet(f"{root}/feed-{name}/{p}")
+            rows = feed_stream.live_genre_ratings(spark, f"{root}/feed-{name}/*", gold, tables, f"{root}/ck-{name}", 1).collect()
+        assert len(tables.versions()) == 4
+        results.append(sorted(map(tuple, rows)))
+    merged = feed.merge_latest(feed.ratings_as_current(mv.clean_ratings(spark.read.parquet(f"{source}/title_ratings.parquet"))), updates)
+    films = merged.join(gold.bridge_movie_genre, "tconst").where("num_votes >= 1000").toPandas()
+    films["tenths"] = (films.average_rating * 10).round().astype(int)
+    want = sorted((g, len(x), (x.tenths.sum() * 20 + len(x)) // (2 * len(x)) / 100) for g, x in films.groupby("genre"))
+    assert results == [want, want]
+
+
+def test_two_feeds_merged_in_turn_both_leave_their_updates(spark):
+    from reelhouse import jobs
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up ratings and feeds for the test.
+    spark.createDataFrame([("t1", "5.0", "10"), ("t2", "6.0", "10")], "tconst string, averageRating string, numVotes string").write.parquet(f"{root}/title_ratings.parquet")
+    feeds = [[(1, "t1", 7.0, 20, _ts(0), _ts(1)), (2, "t3", 8.0, 5, _ts(1), _ts(2))], [(3, "t2", 9.0, 30, _ts(5), _ts(6)), (4, "t1", 1.0, 30, _ts(-5), _ts(6))]]
+    for rows in [*feeds, feeds[1]]:
+        _updates(spark, rows).write.mode("overwrite").parquet(f"{root}/rating_updates.parquet")
+        got = {r.tconst: (r.average_rating, r.num_votes, r.source) for r in jobs.upsert_latest_ratings(spark, root).collect()}
+    assert got == {"t1": (7.0, 20, "feed"), "t2": (9.0, 30, "feed"), "t3": (8.0, 5, "feed")}
+    assert jobs._versions(spark, root, "current-ratings").versions() == [1, 2]
