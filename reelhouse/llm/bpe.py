@@ -26,7 +26,12 @@ from reelhouse.llm.text import map_texts
 
 NEVER = 1 << 60
 # Texts encoded together: the more, the fewer walks through the trie.
-TOGETHER = 4096
+TOGETHER = 2048
+
+
+def pack(token_id: int) -> bytes:
+    """A token id as a little-endian unsigned 32-bit integer."""
+    return token_id.to_bytes(4, "little")
 
 
 class TrieEncoder:
@@ -51,6 +56,7 @@ class TrieEncoder:
             # A token whose letters merge in another way never comes out of the merge procedure.
             if a not in self.ids or b not in self.ids or not self._neighbours(a, b, i):
                 self.ids.pop(token, None)
+        self.packed_ids = {t: pack(i) for t, i in self.ids.items()}
         # Lengths of the tokens that can end a word's beginning, longest first, by its last letters.
         lengths: dict[str, set] = {}
         for t in self.ids:
@@ -78,10 +84,20 @@ class TrieEncoder:
                     return False
         return True
 
-    def encode_sorted(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word; ``words`` ascend, which walks their trie depth first."""
+    def lengths_after(self, tail: str) -> list[int]:
+        """Lengths of the tokens that can end in ``tail``, remembered up to a bound."""
+        shorter = tail
+        while shorter not in self.lengths and len(shorter) > 1:
+            shorter = shorter[1:]
+        found = self.lengths.get(shorter, [])
+        if len(self.lengths) < 500_000:
+            self.lengths[tail] = found
+        return found
+
+    def encode_sorted(self, words: list[str]) -> list[bytes]:
+        """Packed token ids of each word; ``words`` ascend, which walks their trie depth first."""
         out, path, states = [], "", [""]
-        ids, lengths, neighbours = self.ids, self.lengths, self.neighbours
+        ids, lengths, neighbours = self.packed_ids, self.lengths, self.neighbours
         for word in words:
             word += "\0"
             shared = 0
@@ -93,13 +109,15 @@ class TrieEncoder:
             for end in range(shared + 1, len(word) + 1):
                 state = None
                 tail = word[end - 4 if end > 4 else 0 : end]
-                while tail not in lengths and len(tail) > 1:
-                    tail = tail[1:]
-                for n in lengths.get(tail, ()):
-                    token = word[end - n : end] if n <= end else None
-                    if token in ids and neighbours(states[end - n], token):
-                        state = token
-                        break
+                possible = lengths.get(tail)
+                if possible is None:
+                    possible = self.lengths_after(tail)
+                for n in possible:
+                    if n <= end:
+                        token = word[end - n : end]
+                        if token in ids and neighbours(states[end - n], token):
+                            state = token
+                            break
                 # A letter always stands for itself, if nothing longer does.
                 states.append(state or word[end - 1])
             path = word
@@ -107,7 +125,7 @@ class TrieEncoder:
             while end:
                 tokens.append(ids[states[end]])
                 end -= len(states[end])
-            out.append(tokens[::-1])
+            out.append(b"".join(tokens[::-1]))
         return out
 
 
@@ -127,12 +145,12 @@ class TextEncoder:
         if spec["model"]["type"] != "BPE" or not suffix or spec.get("decoder") or spec.get("post_processor"):
             raise ValueError("only BPE vocabularies with marked word ends and without a decoder are handled")
         self.encoder = TrieEncoder(spec["model"]["vocab"], spec["model"]["merges"], suffix)
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special = {t["content"]: pack(t["id"]) for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         probe = "It's 10 o'CLOCK!!"
         if self.ASCII_PIECES.findall("it's10o'clock!!") != self.library_pieces(probe):
             raise ValueError("the file splits texts by another pattern")
-        size = 1 + max(self.library.get_vocab_size() - 1, *self.special.values())
+        size = 1 + max([self.library.get_vocab_size() - 1, *[t["id"] for t in spec["added_tokens"]]])
         self.tokens = [self.library.id_to_token(i) for i in range(size)]
         self.packed: dict[bytes, bytes] = {}
 
@@ -140,7 +158,7 @@ class TextEncoder:
         return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
 
     def pieces(self, word: bytes) -> list:
-        """Byte-level pieces of one blank-separated word, and ids of special tokens in it."""
+        """Byte-level pieces of one blank-separated word, and packed ids of special tokens in it."""
         text = word.decode()
         if text.isascii() and text.isprintable() and "<|" not in text:
             return self.ASCII_PIECES.findall(text.lower())
@@ -158,14 +176,12 @@ class TextEncoder:
         if len(self.packed) > self.LIMIT:
             self.packed = {}
         packed = self.packed
-        new = list({w for words in split for w in words if w not in packed})
+        new = list(set().union(*split).difference(packed))
         pieces = [self.pieces(w) for w in new]
         distinct = sorted({p for ps in pieces for p in ps if isinstance(p, str)})
         ids = dict(zip(distinct, self.encoder.encode_sorted(distinct)))
         for word, ps in zip(new, pieces):
-            packed[word] = np.array(
-                [i for p in ps for i in (ids[p] if isinstance(p, str) else (p,))], "<u4"
-            ).tobytes()
+            packed[word] = ids[ps[0]] if len(ps) == 1 and ps[0] in ids else b"".join([ids.get(p, p) for p in ps])
         out = [b"".join(map(packed.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > 64:

@@ -48,12 +48,15 @@ def shingles(text: bytes, hashes: WordHashes, width: int) -> np.ndarray:
 def signature(values: np.ndarray, length: int) -> np.ndarray:
     """Smallest and largest value of a set under ``length / 2`` permutations, in turns."""
     factors = mix64(np.arange(1, length // 2 + 1, dtype=np.uint64)) | np.uint64(1)
-    out = np.empty(length, np.uint64)
-    for i, factor in enumerate(factors):
-        permuted = values * factor
+    out = np.empty((length // 2, 2), np.uint64)
+    # So many permutations at once that their values stay in the processor's cache.
+    step = max(1, 32768 // len(values))
+    for i in range(0, len(factors), step):
+        permuted = factors[i : i + step, None] * values
         permuted ^= permuted >> np.uint64(32)
-        out[2 * i], out[2 * i + 1] = permuted.min(), permuted.max()
-    return out
+        permuted.min(axis=1, out=out[i : i + step, 0])
+        permuted.max(axis=1, out=out[i : i + step, 1])
+    return out.ravel()
 
 
 def band_keys(signed: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -207,11 +210,13 @@ def near_duplicates(
     classes = signed.where("n > 0").groupBy("whole", "n").agg(F.min("k").alias("first"))
     named = signed.select("k", "n", "whole").join(classes, ["whole", "n"], "left").select("k", "n", F.coalesce("first", "k").alias("first"))
     heads = signed.where("n > 0").join(classes, ["whole", "n"]).where("k = first").dropDuplicates(["k"])
-    buckets = heads.select(F.explode("keys").alias("bucket"), "k", "n", "short")
-    smallest = buckets.groupBy("bucket").agg(F.min_by(F.struct("k", "n", "short"), "k").alias("a"), F.count("*").alias("members")).where("members > 1")
-    shared = buckets.join(smallest, "bucket").select(
-        "bucket", "members", "k", "n", "short", F.col("a.k").alias("k2"), F.col("a.n").alias("n2"), F.col("a.short").alias("short2")
-    ).checkpoint()
+    buckets = heads.select(F.explode("keys").alias("bucket"), "k")
+    smallest = buckets.groupBy("bucket").agg(F.min("k").alias("k2"), F.count("*").alias("members")).where("members > 1")
+    shared = buckets.join(smallest, "bucket").checkpoint()
+    signs = signed.select("k", "n", "short").where("n > 0").dropDuplicates(["k"])
+
+    def with_signs(pairs: DataFrame) -> DataFrame:
+        return pairs.join(signs, "k").join(signs.select(*[F.col(c).alias(f"{c}2") for c in signs.columns]), "k2")
 
     # Signatures of a linked pair agree in at least so many values, but for 1 pair in 30,000.
     agree = percent / 100 + (1 - percent / 100) / 16
@@ -222,12 +227,12 @@ def near_duplicates(
         ordered = pairs.select(F.least("k", "k2").alias("a"), F.greatest("k", "k2").alias("b")).distinct().checkpoint()
         return compare(docs, ordered, key, text, width).where(100 * F.col("common") >= percent * F.col("total")).select("a", "b").checkpoint()
 
-    links = links_among(shared.where("k != k2").where(possible))
+    links = links_among(with_signs(shared.where("k != k2").select("k", "k2").distinct()).where(possible))
     groups = linked_components(links).checkpoint()
     # In a bucket of two, both have been compared.
-    member = shared.where("members > 2").select("bucket", "k", "n").join(groups, F.col("k") == F.col("node"), "left").withColumn("c", F.coalesce("component", "k"))
+    member = shared.where("members > 2").select("bucket", "k").join(groups, F.col("k") == F.col("node"), "left").withColumn("c", F.coalesce("component", "k"))
     mixed = member.groupBy("bucket").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("bucket")
-    open_ = member.join(mixed, "bucket", "left_semi").select("k", "n", "c").distinct().checkpoint()
+    open_ = member.join(mixed, "bucket", "left_semi").select("k", "c").distinct().join(signs.drop("short"), "k").checkpoint()
     final = linked_components(links.union(links_among(close_pairs(docs, open_, key, text, width, percent))))
     component = F.coalesce("component", "first")
     return (
