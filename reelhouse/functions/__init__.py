@@ -12,7 +12,6 @@ from reelhouse.functions.scalar import (
     floor_to,
     log_scale,
     normalize_key,
-    round_half_up,
     utc_day,
 )
 
@@ -24,7 +23,6 @@ __all__ = [
     "normalize_key",
     "parse_decimal",
     "parse_int32",
-    "round_half_up",
     "split_list",
     "unreadable",
     "utc_day",

@@ -57,11 +57,6 @@ def log_scale(c: Column | str) -> Column:
     return F.log1p(_col(c))
 
 
-def round_half_up(c: Column | str, digits: int = 2) -> Column:
-    """Round half away from zero, the convention of the reported statistics."""
-    return F.round(_col(c), digits)
-
-
 def utc_day(ts: Column | str) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

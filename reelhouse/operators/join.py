@@ -14,11 +14,6 @@ def restrict_to(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.join(parent.select(key), key, "left_semi")
 
 
-def exclude(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose key does not exist in the parent (an anti-join)."""
-    return child.join(parent.select(key), key, "left_anti")
-
-
 def lookup(keys: DataFrame, attrs: DataFrame, key: str) -> DataFrame:
     """Attributes for the distinct keys; unmatched keys stay with NULLs."""
     return keys.select(key).distinct().join(attrs, key, "left")
@@ -32,10 +27,3 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 def join_bridge(fact: DataFrame, bridge: DataFrame, key: str) -> DataFrame:
     """Fan each fact row out to every member of its bridge; a row counts fully for each."""
     return bridge.join(fact, key, "inner")
-
-
-def join_through_bridge(
-    fact: DataFrame, bridge: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
-) -> DataFrame:
-    """Fact to bridge to dimension, all inner."""
-    return fact.join(bridge, fact_key, "inner").join(dim, dim_key, "inner")
