@@ -1,15 +1,15 @@
 """Score texts by a probabilistic suffix tree over words, next to a plain word-frequency model.
 
-A text is its words in lower case and one end mark. A context is the last one
-or two words before a place; the end mark stands before the first word. A
+A text is its words in lower case and one end mark. A context is the last one,
+two or three words before a place; the end mark stands before the first word. A
 context enters the tree if it occurs often enough to be judged and if what
 follows it diverges from what follows its shorter suffix. Its next-word
 distribution gives up a little of each count to that suffix's.
 
 The least counts are fixed, so the tree grows with the corpus. It is a
 distributed table with one weight for every sequence of words: a text's score is
-the sum of the weights of all its words, pairs and triples. The most frequent
-sequences are looked up in the tasks, the others are joined.
+the sum of the weights of all its sequences. The most frequent sequences are
+looked up in the tasks, the others are joined.
 """
 
 from __future__ import annotations
@@ -20,15 +20,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.text import LOWER, WordHashes, map_texts, mix64
+from reelhouse.llm.repeated_passages import RollingHash
+from reelhouse.llm.text import LOWER, map_texts, mix64
 from reelhouse.sources.warehouse import ensure_checkpoint_dir
 
-# The end mark; no word contains a newline.
-END = b"\n"
+# The end mark: a byte that UTF-8 never uses, as a word of its own.
+END = b" \xff "
+BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
+# Bytes hashed at once, so that the running sums stay in the processor's cache.
+CHUNK = 1 << 16
 # Sequences of at least this share of all training tokens are looked up in the tasks.
 TABLE_SHARE = 2e-6
-# Bits of a filter that keeps sequences without an entry out of the shuffles.
-FILTER_BITS = 26
+# A filter that keeps sequences without an entry out of the shuffles has 16 bits for each entry, 32 MB at most.
+MAX_FILTER_BITS = 28
+# Texts counted together.
+SLICE_ROWS = 2048
 
 
 def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,8 +45,22 @@ def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, keys[at] == wanted
 
 
-def words_of(text: bytes, hashes: WordHashes) -> np.ndarray:
-    return hashes.of([*text.translate(LOWER).split(), END]).view(np.int64)
+def words_of(texts: list[bytes]) -> np.ndarray:
+    """The numbers of all words of ``texts`` in turn, with an end mark before the first text and after each."""
+    data = END.join([b"", *texts, b""]).translate(LOWER)
+    blank = BLANK[np.frombuffer(data, np.uint8)]
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    first, last = edges[::2], edges[1::2]
+    out = np.empty(len(first), np.uint64)
+    i = 0
+    while i < len(first):
+        j = max(i + 1, int(np.searchsorted(last, first[i] + CHUNK, "right")))
+        out[i:j] = RollingHash(data[first[i] : last[j - 1]]).of(first[i:j] - first[i], last[i:j] - first[i])
+        i = j
+    return out.view(np.int64)
+
+
+END_MARK = words_of([])[0]
 
 
 def sequence(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -48,70 +68,84 @@ def sequence(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return mix64(mix64(first.view(np.uint64)) * np.uint64(3) + last.view(np.uint64)).view(np.int64)
 
 
-def sequences(words: np.ndarray, length: int) -> np.ndarray:
-    """The numbers of all runs of ``length`` words, the end mark before the first word included if ``length`` is over 1."""
-    if length == 1:
-        return words
-    runs = np.concatenate([words[-1:], words])
-    for _ in range(length - 1):
+def sequences(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(first, last, at)``: all runs of ``length`` words within a text, ``length`` being 2 or more.
+
+    ``first`` is the number of the run without its last word, ``last`` without
+    its first, and ``at`` the place of its last word in ``words``.
+    """
+    runs, inside = words, np.ones(max(len(words) - length + 1, 0), bool)
+    for n in range(1, length - 1):
         runs = sequence(runs[:-1], runs[1:])
-    return runs
+        inside &= words[n : n + len(inside)] != END_MARK
+    at = np.flatnonzero(inside)
+    return runs[at], runs[at + 1], at + length - 1
 
 
 def bit_filter(keys: DataFrame) -> np.ndarray:
     """Bits that are set for every number in the column ``gram``, and for few others."""
+    size = 1 << min(MAX_FILTER_BITS, max(10, (8 * keys.count()).bit_length()))
     found = (
-        keys.select(F.expr(f"gram & {(1 << FILTER_BITS) - 1}").alias("slot"))
+        keys.select(F.expr(f"gram & {size - 1}").alias("slot"))
         .groupBy(F.expr("slot div 32").alias("place")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 32)))").alias("bits")).toArrow()
     )
-    out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    out = np.zeros(size // 32, np.uint32)
     out[found["place"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 
 def may_hold(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    slot = grams & ((1 << FILTER_BITS) - 1)
+    slot = grams & (32 * len(bits) - 1)
     return (bits[slot >> 5] >> (slot & 31).astype(np.uint32)) & np.uint32(1) == 1
 
 
 def count_words(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``(word, n)``: the hash and number of every word and of the end mark."""
-    hashes = WordHashes()
 
     def count(keys: list, texts: list[bytes]) -> dict:
-        word, n = np.unique(np.concatenate([words_of(t, hashes) for t in texts]), return_counts=True)
+        word, n = np.unique(words_of(texts)[1:], return_counts=True)
         return {"word": word, "n": n}
 
-    return map_texts(docs, count, "word long, n long", key, text).groupBy("word").agg(F.sum("n").alias("n"))
+    return map_texts(docs, count, "word long, n long", key, text, slice_rows=SLICE_ROWS).groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def followers(docs: DataFrame, below: DataFrame, length: int, min_context: int, min_uses: int, key: str, text: str) -> DataFrame:
     """``(context, tail, n)``: sequences of a context of ``length`` words and one more, used ``min_uses`` times or more.
 
     ``tail`` is the sequence without its first word. ``below`` counts all
-    sequences of ``length`` words that can be part of a frequent one.
+    sequences of ``length`` words that can be part of a frequent one. Most pairs
+    of words are rare, so these are first counted by their number alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (bit_filter(below.where(F.col("n") >= min_context)), bit_filter(below.where(F.col("n") >= min_uses)))
-    )
-    hashes = WordHashes()
+    spark = docs.sparkSession
+    bits = [bit_filter(below.where(F.col("n") >= least)) for least in (min_context, min_uses)]
+    parts = spark.sparkContext.broadcast(bits)
+
+    def candidates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        first, last, _ = sequences(words_of(texts), length + 1)
+        good = may_hold(parts.value[0], first)
+        good[good] = may_hold(parts.value[1], last[good])
+        return first[good], last[good]
+
+    def count(keys: list, texts: list[bytes]) -> dict:
+        gram, n = np.unique(sequence(*candidates(texts)), return_counts=True)
+        return {"gram": gram, "n": n}
+
+    frequent = None
+    if length == 1:
+        counted = map_texts(docs, count, "gram long, n long", key, text, slice_rows=SLICE_ROWS).groupBy("gram").agg(F.sum("n").alias("n"))
+        frequent = spark.sparkContext.broadcast(bit_filter(counted.where(F.col("n") >= min_uses).select("gram").checkpoint()))
 
     def follow(keys: list, texts: list[bytes]) -> dict:
-        contexts, tails = shared.value
-        first, last = [], []
-        for t in texts:
-            words = words_of(t, hashes)
-            runs = sequences(words, length) if length > 1 else np.append(words[-1:], words)
-            first.append(runs[:-1])
-            last.append(runs[1:])
-        first, last = np.concatenate(first), np.concatenate(last)
-        good = may_hold(contexts, first) & may_hold(tails, last)
-        first, last = first[good], last[good]
-        _, at, n = np.unique(sequence(first, last), return_index=True, return_counts=True)
+        first, last = candidates(texts)
+        gram = sequence(first, last)
+        if frequent is not None:
+            good = may_hold(frequent.value, gram)
+            first, last, gram = first[good], last[good], gram[good]
+        _, at, n = np.unique(gram, return_index=True, return_counts=True)
         return {"context": first[at], "tail": last[at], "n": n}
 
     return (
-        map_texts(docs, follow, "context long, tail long, n long", key, text)
+        map_texts(docs, follow, "context long, tail long, n long", key, text, slice_rows=SLICE_ROWS)
         .groupBy("context", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= min_uses)
     )
 
@@ -155,7 +189,7 @@ def fit(
     counts: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    length: int = 2,
+    length: int = 3,
     min_context: int = 20,
     min_uses: int = 5,
     discount: float = 0.75,
@@ -214,7 +248,7 @@ def score_texts(
     Both scores are log10 probabilities: ``base_score`` from word frequencies
     with one added to each count, ``score`` from the suffix tree. ``n_known``
     tokens occur in ``training``. A missing or empty text is an end mark alone.
-    ``key`` is an integer that identifies a document.
+    Every row is scored by its own text, also where ``key`` is missing or repeated.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     counts = count_words(training, key, text).checkpoint()
@@ -224,48 +258,50 @@ def score_texts(
     table = [table[c].to_numpy() for c in ("gram", "known", "own", "weight")]
     others = model.entries.where(~frequent)
     order = np.argsort(table[0])
-    shared = docs.sparkSession.sparkContext.broadcast(([c[order] for c in table], bit_filter(others)))
-    room, length = float(np.log10(model.total)), len(model.levels) + 1
-    hashes = WordHashes()
-
-    def every(words: np.ndarray) -> np.ndarray:
-        return np.concatenate([sequences(words, n + 1) for n in range(length)])
-
-    def in_table(keys: list, texts: list[bytes]) -> dict:
-        grams, known, own, weight = shared.value[0]
-        out: dict[str, list] = {"k": keys, "n_tokens": [], "found": [], "base": [], "tree": []}
-        for t in texts:
-            words = words_of(t, hashes)
-            at, there = lookup(grams, every(words))
-            found = at[there]
-            out["n_tokens"].append(len(words))
-            out["found"].append(int(known[found].sum()))
-            out["base"].append(float(own[found].sum() - len(words) * room))
-            out["tree"].append(float(weight[found].sum()))
-        return out
+    shared = docs.sparkSession.sparkContext.broadcast(([c[order] for c in table], bit_filter(model.entries)))
+    room, longest = float(np.log10(model.total)), len(model.levels) + 1
+
+    def entries(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Sequences that may have an entry, the text each ends in, and the number of words of each text."""
+        words = words_of(texts)
+        ends = np.flatnonzero(words == END_MARK)
+        owner = np.repeat(np.arange(len(texts)), np.diff(ends))
+        grams, owners = [words[1:]], [owner]
+        for length in range(2, longest + 1):
+            first, last, at = sequences(words, length)
+            grams.append(sequence(first, last))
+            owners.append(owner[at - 1])
+        grams, owners = np.concatenate(grams), np.concatenate(owners)
+        good = may_hold(shared.value[1], grams)
+        return grams[good], owners[good], np.diff(ends)
+
+    def in_table(keys: list, texts: list[bytes], ids: list) -> dict:
+        grams, owners, sizes = entries(texts)
+        at, there = lookup(shared.value[0][0], grams)
+        at, owners = at[there], owners[there]
+        found, own, tree = (np.bincount(owners, c[at], len(texts)) for c in shared.value[0][1:])
+        return {"k": keys, "n_tokens": sizes, "found": found.astype(np.int64), "base": own - sizes * room, "tree": tree, "key": ids}
 
     def joined(keys: list, texts: list[bytes]) -> dict:
-        table, bits = shared.value
-        out: dict[str, list] = {"k": [], "gram": [], "uses": []}
-        for k, t in zip(keys, texts):
-            grams = every(words_of(t, hashes))
-            grams = grams[may_hold(bits, grams)]
-            gram, uses = np.unique(grams[~lookup(table[0], grams)[1]], return_counts=True)
-            out["k"].append(np.full(len(gram), k, np.int64))
-            out["gram"].append(gram)
-            out["uses"].append(uses)
-        return {name: np.concatenate(v) for name, v in out.items()}
-
-    scored = map_texts(docs, in_table, "k long, n_tokens long, found long, base double, tree double", key, text)
+        grams, owners, _ = entries(texts)
+        rare = ~lookup(shared.value[0][0], grams)[1]
+        return {"k": np.array(keys, np.int64)[owners[rare]], "gram": grams[rare]}
+
+    # A row is known by its key and text; equal rows are scored once.
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("k"))
+    values = ("n_tokens", "found", "base", "tree")
+    scored = (
+        map_texts(rows, in_table, "k long, n_tokens long, found long, base double, tree double, key long", "k", "text", ["key"])
+        .groupBy("k").agg(F.count("*").alias("copies"), F.first("key").alias("key"), *[F.first(c).alias(c) for c in values])
+    )
     rest = (
-        map_texts(docs, joined, "k long, gram long, uses long", key, text)
-        .join(others.drop("n"), "gram").groupBy("k")
-        .agg(*[F.sum(F.col("uses") * F.col(c)).alias(f"more_{c}") for c in ("known", "own", "weight")])
+        map_texts(rows, joined, "k long, gram long", "k", "text").join(others.drop("n"), "gram")
+        .groupBy("k").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "own", "weight")])
     )
-    more = {c: F.coalesce(f"more_{c}", F.lit(0)) for c in ("known", "own", "weight")}
+    more = {c: F.coalesce(f"more_{c}", F.lit(0)) / F.col("copies") for c in ("known", "own", "weight")}
     base = F.col("base") + more["own"]
-    return scored.join(rest, "k", "left").select(
-        F.col("k").alias(key), "n_tokens", (F.col("found") + more["known"]).alias("n_known"),
+    return scored.join(rest, "k", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+        F.col("key").alias(key), "n_tokens", (F.col("found") + more["known"]).cast("long").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
         (base + F.col("tree") + more["weight"]).alias("score"),
     )
