@@ -15,10 +15,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.config import DEFAULT
 from reelhouse.plans import audit, catalogue, explore, factors, feed, questions
 from reelhouse.plans import movies as mv
 from reelhouse.plans import refresh, upkeep
-from reelhouse.sources.raw import read_raw
+from reelhouse.sources.raw import PROVENANCE, read_raw
 from reelhouse.sources.versions import VersionedTables
 from reelhouse.sources.warehouse import Warehouse
 
@@ -149,6 +150,24 @@ def answer_from_stored_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return questions.answer_in_one_table(refresh.stored_gold(store))
 
 
+def build_data_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Describe every column of the stored tables; where one is not stored yet, a refresh comes first."""
+    from reelhouse.plans.columns import describe_columns
+
+    store = _store(spark, source_dir)
+    if refresh.first_unfinished_layer(store):
+        refresh.refresh_warehouse(spark, source_dir, store, buckets="auto")
+    tables = {(layer, name): store.read(layer, name) for layer, names in refresh.LAYERS.items() for name in names}
+    tables = {t: df.drop(*PROVENANCE) if t[0] == "bronze" else df for t, df in tables.items()}
+    return describe_columns(tables, {"bronze": DEFAULT.sentinel})
+
+
+def second_film_chance(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.careers import second_film_chance as run
+
+    return run(_gold(spark, source_dir))
+
+
 def decade_rating_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.decade_rating_decomposition(_gold(spark, source_dir))
 

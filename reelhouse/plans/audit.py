@@ -49,27 +49,36 @@ def duplicate_key_counts(raw: Raw, cfg: FilmConfig = DEFAULT) -> DataFrame:
     return films.unionByName(ratings)
 
 
-def year_range_violations(title_basics: DataFrame, cfg: FilmConfig = DEFAULT) -> DataFrame:
-    films = raw_films(title_basics, cfg)
+Check = tuple[Column, Column, Column]
+
+
+def year_check(cfg: FilmConfig = DEFAULT) -> Check:
+    """A raw film's year: its value, whether it can't be read, and whether it is out of range."""
     year = F.when(~is_missing("startYear", cfg.sentinel), parse_int32("startYear"))
-    return range_violations(
-        films, year, unreadable("startYear", year, cfg.sentinel), ~year.between(cfg.first_year, cfg.last_year)
-    )
+    return year, unreadable("startYear", year, cfg.sentinel), ~year.between(cfg.first_year, cfg.last_year)
+
+
+def runtime_check(cfg: FilmConfig = DEFAULT) -> Check:
+    runtime = F.when(~is_missing("runtimeMinutes", cfg.sentinel), parse_int32("runtimeMinutes"))
+    return runtime, unreadable("runtimeMinutes", runtime, cfg.sentinel), ~runtime.between(cfg.runtime_min, cfg.runtime_max)
+
+
+def rating_check(cfg: FilmConfig = DEFAULT) -> Check:
+    r = parse_decimal("averageRating")
+    return r, unreadable("averageRating", r, None), F.isnan(r) | (r < F.lit(cfg.rating_min)) | (r > F.lit(cfg.rating_max))
+
+
+def year_range_violations(title_basics: DataFrame, cfg: FilmConfig = DEFAULT) -> DataFrame:
+    return range_violations(raw_films(title_basics, cfg), *year_check(cfg))
 
 
 def runtime_range_violations(title_basics: DataFrame, cfg: FilmConfig = DEFAULT) -> DataFrame:
-    films = raw_films(title_basics, cfg)
-    rt = F.when(~is_missing("runtimeMinutes", cfg.sentinel), parse_int32("runtimeMinutes"))
-    return range_violations(
-        films, rt, unreadable("runtimeMinutes", rt, cfg.sentinel), ~rt.between(cfg.runtime_min, cfg.runtime_max)
-    )
+    return range_violations(raw_films(title_basics, cfg), *runtime_check(cfg))
 
 
 def rating_range_violations(title_ratings: DataFrame, cfg: FilmConfig = DEFAULT) -> DataFrame:
     """Ratings below 0, above 10 or NaN; and present ratings that do not read as numbers."""
-    r = parse_decimal("averageRating")
-    bad = F.isnan(r) | (r < F.lit(cfg.rating_min)) | (r > F.lit(cfg.rating_max))
-    return range_violations(title_ratings, r, unreadable("averageRating", r, None), bad)
+    return range_violations(title_ratings, *rating_check(cfg))
 
 
 def vote_values(title_ratings: DataFrame) -> DataFrame:

@@ -142,3 +142,29 @@ SELECT decade, CAST(count(*) AS BIGINT) AS n_movies,
   CAST(quantile_disc(num_votes, 0.75) AS INTEGER) AS q3_votes
 FROM fact_movie_ratings JOIN dim_movie USING (tconst) WHERE decade IS NOT NULL GROUP BY decade
 """
+
+SECOND_FILM_CHANCE_SQL = STAR_CTES + """
+, years AS (
+  SELECT b.nconst, d.start_year AS year,
+    max(CASE WHEN f.average_rating >= 7 THEN 2 WHEN f.average_rating < 7 THEN 1 ELSE 0 END) AS grade
+  FROM movie_director_bridge b JOIN dim_movie d USING (tconst)
+  LEFT JOIN (SELECT * FROM fact_movie_ratings WHERE num_votes >= 1000) f USING (tconst)
+  WHERE d.start_year <= 2026 GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER w AS place, lead(year) OVER w AS next FROM years WINDOW w AS (PARTITION BY nconst ORDER BY year)
+),
+careers AS (
+  SELECT CASE grade WHEN 2 THEN 'high' WHEN 1 THEN 'lower' ELSE 'little_known' END AS debut,
+    coalesce(next, 2026) - year AS followed, next IS NOT NULL AS returned
+  FROM ranked WHERE place = 1
+),
+grid AS (SELECT debut, unnest(range(1, max(followed) + 1)) AS years FROM careers GROUP BY debut),
+counts AS (
+  SELECT g.debut, g.years, count(*) AS n_at_risk, count(*) FILTER (c.returned AND c.followed = g.years) AS n_returned
+  FROM grid g JOIN careers c ON c.debut = g.debut AND c.followed >= g.years GROUP BY ALL
+)
+SELECT debut, CAST(years AS INTEGER) AS years, n_at_risk, n_returned,
+  1 - product(1 - n_returned / n_at_risk) OVER (PARTITION BY debut ORDER BY years) AS share_returned
+FROM counts
+"""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # The four catalogue dumps and the two side inputs, by table name.
 RAW_TABLES = ("title_basics", "title_ratings", "title_crew", "name_basics")
 SIDE_TABLES = ("rating_updates", "genre_catalog")
+# Columns that with_provenance adds.
+PROVENANCE = ("_source_file", "_ingested_at")
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t", quote: str = "") -> DataFrame:
@@ -51,4 +53,4 @@ def with_provenance(
     """
     ts = F.lit(ingested_at).cast("timestamp") if ingested_at is not None else F.current_timestamp()
     name = source_file.rstrip("/").rsplit("/", 1)[-1]
-    return df.withColumns({"_source_file": F.lit(name), "_ingested_at": ts})
+    return df.withColumns(dict(zip(PROVENANCE, (F.lit(name), ts))))
