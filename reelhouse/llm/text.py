@@ -106,16 +106,3 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         out ^= out >> np.uint64(29)
         out += hashes[i : i + n]
     return mix64(out)
-
-
-def fingerprint(hashes: np.ndarray, width: int = 5) -> int:
-    """One number from the smallest and the largest hash among runs of ``width`` words, as a signed integer.
-
-    Copies share it, and so do most lightly edited ones; texts that have only
-    half their runs in common rarely do. A text with fewer words is one run; one
-    without words gets 0.
-    """
-    if not len(hashes):
-        return 0
-    runs = window_hashes(hashes, min(width, len(hashes)))
-    return int(mix64(np.array([runs.min() + np.uint64(3) * runs.max()]))[0].view(np.int64))

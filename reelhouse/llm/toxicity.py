@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.learning import fit_logistic, labelled_sample, sigmoid
-from reelhouse.llm.text import LOWER, WordHashes, fingerprint, map_texts
+from reelhouse.llm.text import LOWER, map_texts
 from reelhouse.sources.warehouse import ensure_checkpoint_dir
 
 # Letters in lower case, bytes beyond ASCII as they are, everything else a blank.
@@ -46,25 +46,31 @@ class ToxicityModel:
 
 
 def segments(places: list[int], scores: list[float], gap: float) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments ``(first, last, total)`` in one pass over the scored places.
+    """All maximal scoring segments ``(first, last, total)``, in time linear in the number of scored places.
 
     Every place between two scored ones costs ``gap``. A candidate joins an
     earlier one when that began lower and ended lower than the candidate does.
     """
-    found: list[tuple[int, int, float, float]] = []  # first place, last place, sum before, sum after
+    # First place, last place, sum before, sum after, and the nearest earlier segment that began lower, -1 without one.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in zip(places, scores):
         total -= gap * (place - last - 1)
         first, before = place, total
         total, last = total + score, place
-        while found:
-            earlier = next((i for i in range(len(found) - 1, -1, -1) if found[i][2] < before), None)
-            if earlier is None or found[earlier][3] >= total:
+        earlier = len(found) - 1
+        while earlier >= 0:
+            if found[earlier][2] >= before:
+                # All segments that this one's link skips began higher still.
+                earlier = found[earlier][4]
+            elif found[earlier][3] >= total:
                 break
-            first, before = found[earlier][0], found[earlier][2]
-            del found[earlier:]
-        found.append((first, place, before, total))
-    return [(first, end, after - before) for first, end, before, after in found]
+            else:
+                first, _, before, _, link = found[earlier]
+                del found[earlier:]
+                earlier = link
+        found.append((first, place, before, total, earlier))
+    return [(first, end, after - before) for first, end, before, after, _ in found]
 
 
 def letter_runs(text: bytes) -> list[bytes]:
@@ -129,12 +135,11 @@ def fit(
     text: str = "text",
     label: str = "toxic",
     sample_rows: int = 20_000,
-    max_words: int = 5_000,
     prior: float = 50.0,
     min_z: float = 4.0,
     gap: float = 0.1,
 ) -> ToxicityModel:
-    """Learn from at most ``sample_rows`` labelled documents; keep the ``max_words`` most telling words.
+    """Learn from at most ``sample_rows`` labelled documents and keep every telling word.
 
     ``prior`` is the weight of the Dirichlet prior in documents, ``min_z`` how many
     standard errors a word's log-odds must lie above 0. Without labels of both
@@ -143,10 +148,11 @@ def fit(
     ensure_checkpoint_dir(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, key, text, sample_rows)
     # Copies would make the words of one text look telling, so one of each group speaks for it.
-    hashes = WordHashes()
-
+    # Copies are texts that are equal but for case and blanks.
     def copies(keys: list, texts: list[bytes], toxic: list) -> dict:
-        return {"k": keys, "copy_of": [fingerprint(hashes.of(t.split())) for t in texts], "toxic": toxic}
+        import xxhash
+
+        return {"k": keys, "copy_of": [xxhash.xxh64_intdigest(b" ".join(t.translate(LOWER).split())) - (1 << 63) for t in texts], "toxic": toxic}
 
     kind = dict(docs.dtypes)[key].replace("bigint", "long")
     first = (
@@ -181,7 +187,7 @@ def fit(
     telling = (
         counts.where(F.length("word") > 0)
         .select("word", (log_odds("toxic", size["toxic"]) - log_odds("clean", size["clean"])).alias("odds"), error.alias("error"))
-        .where(F.col("odds") > min_z * F.col("error")).orderBy((F.col("odds") / F.col("error")).desc(), "word").limit(max_words)
+        .where(F.col("odds") > min_z * F.col("error"))
     )
     odds = {bytes(r["word"]): r["odds"] for r in telling.collect()}
 
