@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -72,3 +73,31 @@ def test_history_periods_meet_and_count_their_updates(spark):
     assert got == [
         ("a", at(1), at(4), 7.0, 2), ("a", at(4), at(9), 7.5, 2), ("a", at(9), None, 7.0, 1), ("b", at(2), None, 5.0, 1),
     ]
+
+
+def test_history_of_a_title_ordered_in_pieces(spark):
+    """A busy title's periods run on over the hours it is cut at, and the whole feed is shuffled once."""
+    rng = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    # Made up for the test: three titles whose ratings often stay the same for hours, every tenth update twice.
+    updates = [
+        (i, rng.choice("aaab") if i % 9 else "c", start + dt.timedelta(minutes=rng.randrange(1500)), rng.choice([7.0, 7.0, 7.0, 7.5]), 5)
+        for i in range(300)
+    ]
+    latest = {(u[1], u[2]): u[3] for u in updates}
+    want = []
+    for (title, moment), rating in sorted(latest.items()):
+        if want and want[-1][0] == title:
+            if want[-1][3] == rating:
+                want[-1][4] += 1
+                continue
+            want[-1][2] = moment
+        want.append([title, moment, None, rating, 1])
+    schema = "update_id long, tconst string, published_at timestamp, averageRating double, numVotes int"
+    feed_rows = spark.createDataFrame(updates + updates[::10], schema)
+    for busy in (50, 1000):
+        history = feed.rating_history(feed_rows, busy=busy)
+        assert sorted(map(list, history.collect())) == want
+        final = history._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        whole = [line for line in final.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+        assert len(whole) == 1 and final.count("ENSURE_REQUIREMENTS") <= 5, final
