@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+from unittest.mock import MagicMock
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
+from reelhouse.operators import neighbours
 from reelhouse.plans import models
 from reelhouse.plans.movies import gold_from_raw
 from tests.conftest import data_dir
@@ -199,3 +204,19 @@ def test_neighbours_are_exact_for_uneven_groups(spark):
     want = -np.sort(-scores, axis=1)[:, :5]
     assert len(got) == want.size
     assert np.allclose(got["similarity"].to_numpy().reshape(-1, 5), want, atol=1e-12)
+
+
+def test_search_of_many_cells_hands_on_few_vectors_at_once():
+    """Vectors that may search every cell are handed on in parts, however many cells there are."""
+    rng = np.random.default_rng(3)
+    vectors, centres = rng.random((5000, 4)), rng.random((100, 4))
+    rows = pd.DataFrame({"pid": range(5000), "vec": list(vectors), "cell": np.arange(5000) % 100, "floor": -2.0})
+    placed = MagicMock()
+    placed.sparkSession.sparkContext.broadcast = lambda value: SimpleNamespace(value=value)
+    neighbours._other_cells(placed, centres, np.zeros(100))
+    reachable = placed.select.return_value.mapInPandas.call_args.args[0]
+    parts = list(reachable(iter([rows, rows[:0]])))
+    assert max(map(len, parts)) <= 1 << 16
+    found = pd.concat(parts)
+    assert len(found) == len(found[["pid", "cell"]].drop_duplicates()) == 5000 * 99
+    assert (found["cell"] != found["pid"] % 100).all()
